@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crawlframe.functions import boilerplate, html, warc
 
@@ -261,7 +262,8 @@ def by_file(pointers: DataFrame, file_col: str, offset_col: str, partitions: int
 def range_fetch(pointers: DataFrame, store: str, partitions: int, *, file_col="warc_filename",
                 offset_col="warc_record_offset", length_col="warc_record_length", connect=None) -> DataFrame:
     """Add ``data`` (the bytes of each pointer's range) and ``error`` to pointer rows."""
-    out_schema = pointers.schema.add("data", "binary").add("error", "string")
+    out_schema = T.StructType(pointers.schema.fields + [T.StructField("data", T.BinaryType()),
+                                                        T.StructField("error", T.StringType())])
     from pyspark.sql.pandas.types import to_arrow_schema
 
     arrow_schema = to_arrow_schema(out_schema)

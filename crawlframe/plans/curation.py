@@ -89,14 +89,23 @@ def index_pointers_for_curation(spark: SparkSession, root: str) -> DataFrame:
                           F.col("warc_record_length").alias("length"))
 
 
+def _curated_key(root: str):
+    return stages.input_key(root, ["url_index", "warc_records", "lang_samples", "stop_words"])
+
+
 def curated_stage(spark: SparkSession, root: str) -> DataFrame:
     """Curated pages of the default index selection, built once per input and reread."""
-    key = stages.input_key(root, ["url_index", "warc_records", "lang_samples", "stop_words"])
 
     def build(folder: str) -> None:
         curate_pointers(spark, root, index_pointers_for_curation(spark, root), folder)
 
-    return stages.cached_stage(spark, "curated", key, build, lambda f: read_curated(spark, f))
+    return stages.cached_stage(spark, "curated", _curated_key(root), build, lambda f: read_curated(spark, f))
+
+
+def curated_location(spark: SparkSession, root: str) -> str:
+    """Folder of the curated table (built first if needed)."""
+    curated_stage(spark, root)
+    return stages.stage_dir(spark, "curated", _curated_key(root))
 
 
 def curated_pages(spark: SparkSession, root: str) -> DataFrame:
