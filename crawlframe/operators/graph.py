@@ -32,21 +32,25 @@ def degree_distribution(deg: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, src: str, dst: str, *, iterations: int = 15, damping: float = 0.85,
-             checkpoint: bool = True) -> DataFrame:
+             checkpoint: bool = True, partitions: int | None = None) -> DataFrame:
     """Weighted PageRank with dangling mass spread evenly over all nodes.
 
     ``rank'(v) = (1-d)/N + d * (sum_{u->v} rank(u) * w(u,v) / W(u) + S/N)``
     where ``S`` is the rank held by nodes without outgoing edges. The edge table
     (with normalised weights) is cached once and partitioned by source; each
     iteration joins it with the current ranks and sums contributions per
-    destination. Ranks are checkpointed to the shared checkpoint folder after
+    destination. Ranks and edges are hash-partitioned the same way (ranks by
+    node, edges by source), so the join needs no exchange and each iteration
+    shuffles only the contributions. Ranks are checkpointed to the shared checkpoint folder after
     every iteration, so lineage stays one iteration long and a lost executor
     recomputes at most one step. ``N`` and ``S`` are scalars.
     """
+    spark = edges.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     e = edges.select(F.col(src).alias("s"), F.col(dst).alias("t"), F.col("weight").cast("double").alias("w"))
     out_w = e.groupBy("s").agg(F.sum("w").alias("w_total"))
     norm = (e.join(out_w, "s").select("s", "t", (F.col("w") / F.col("w_total")).alias("p"))
-            .repartition("s").persist())
+            .repartition(parts, "s").persist())
     nodes = e.select(F.col("s").alias("node")).union(e.select(F.col("t").alias("node"))).distinct()
     sources = out_w.select(F.col("s").alias("node"), F.lit(True).alias("has_out"))
     nodes = nodes.join(sources, "node", "left").select(
@@ -54,14 +58,15 @@ def pagerank(edges: DataFrame, src: str, dst: str, *, iterations: int = 15, damp
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("host"), F.lit(0.0).alias("rank"))
-    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank"))
+    ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).repartition(parts, "node")
     for _ in range(iterations):
         dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).collect()[0][0] or 0.0
         contrib = (norm.join(ranks.select(F.col("node").alias("s"), "rank"), "s")
                    .groupBy(F.col("t").alias("node")).agg(F.sum(F.col("rank") * F.col("p")).alias("c")))
         base = (1.0 - damping) / n + damping * dangling / n
         ranks = (ranks.select("node", "has_out").join(contrib, "node", "left")
-                 .select("node", "has_out", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank")))
+                 .select("node", "has_out", (F.lit(base) + damping * F.coalesce("c", F.lit(0.0))).alias("rank"))
+                 .repartition(parts, "node"))
         ranks = ranks.checkpoint(eager=True) if checkpoint else ranks.persist()
     norm.unpersist()
     nodes.unpersist()
