@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crawlframe.functions import boilerplate, html, warc
+from crawlframe.session import ship_package
 
 # Output Arrow batches are cut at this many rows or bytes, whichever comes first.
 MAX_BATCH_ROWS = 512
@@ -217,6 +218,7 @@ def write_store(records: DataFrame, store_dir: str) -> int:
     """
     from crawlframe.session import local_path
 
+    ship_package(records.sparkSession)
     root = local_path(store_dir)
 
     def write_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -262,6 +264,7 @@ def by_file(pointers: DataFrame, file_col: str, offset_col: str, partitions: int
 def range_fetch(pointers: DataFrame, store: str, partitions: int, *, file_col="warc_filename",
                 offset_col="warc_record_offset", length_col="warc_record_length", connect=None) -> DataFrame:
     """Add ``data`` (the bytes of each pointer's range) and ``error`` to pointer rows."""
+    ship_package(pointers.sparkSession)
     out_schema = T.StructType(pointers.schema.fields + [T.StructField("data", T.BinaryType()),
                                                         T.StructField("error", T.StringType())])
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -298,6 +301,7 @@ DECODED_DDL = ("warc_type string, target_uri string, status int, content_type st
 
 def decode_records(records: DataFrame, record_col: str = "record", keep: list[str] | None = None) -> DataFrame:
     """Decode stored records into WARC type, HTTP status, target URI, content type and payload."""
+    ship_package(records.sparkSession)
     keep = keep or [c for c in records.columns if c != record_col]
     out_ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in records.select(*keep).schema)
     schema_ddl = out_ddl + ", " + DECODED_DDL
@@ -328,6 +332,7 @@ def decode_records(records: DataFrame, record_col: str = "record", keep: list[st
 
 def inspect_records(records: DataFrame) -> DataFrame:
     """Per stored record: lower-cased WARC type and whether the member is damaged."""
+    ship_package(records.sparkSession)
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
@@ -362,6 +367,7 @@ def extract_fields(payload: bytes, content_type: str | None, base: str | None, s
 
 def extract_pages(decoded: DataFrame, keep: list[str], *, base_col: str = "target_uri") -> DataFrame:
     """Title and resolved outlinks of decoded response payloads."""
+    ship_package(decoded.sparkSession)
     schema_ddl = (", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in decoded.select(*keep).schema)
                   + ", title string, outlinks array<string>")
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -431,6 +437,7 @@ def curate_row(r: dict, read, stop: frozenset, thresholds: boilerplate.Threshold
 def curate(pointers: DataFrame, store: str, partitions: int, stop_words: list[str],
            thresholds: boilerplate.Thresholds, connect=None) -> DataFrame:
     """One curated row per pointer (language not yet set); failures are rows with a message."""
+    ship_package(pointers.sparkSession)
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
 

@@ -137,6 +137,9 @@ def hash_bucket_udf(num_buckets: int, seed: int = 42):
 
 def hashed_term_counts(doc_terms: DataFrame, num_buckets: int = 1 << 18, seed: int = 42) -> DataFrame:
     """(document, bucket, tf): terms hashed once per distinct term, then summed per bucket."""
+    from crawlframe.session import ship_package
+
+    ship_package(doc_terms.sparkSession)
     distinct_terms = doc_terms.select("term").distinct()
     buckets = distinct_terms.withColumn("bucket", hash_bucket_udf(num_buckets, seed)("term"))
     return (doc_terms.join(buckets, "term")
