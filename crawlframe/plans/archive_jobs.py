@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe import session
@@ -78,26 +78,45 @@ def page_outlinks(spark: SparkSession, root: str) -> DataFrame:
 def archive_file_stats(spark: SparkSession, root: str) -> DataFrame:
     """Per archive file: records by WARC type, bytes, damaged members and contiguity.
 
-    The record bytes are inspected once in Arrow batches; the contiguity check
-    runs over the narrow (file, offset, length) projection, ordered by offset
-    within each file.
+    The record bytes are inspected once in Arrow batches. Contiguity needs no
+    per-file ordering: with distinct offsets, a file is contiguous exactly when
+    its smallest offset is 0 and every record but one ends where another record
+    of the file starts, which a semi-join on (file, end = start) counts while
+    spreading the work of a large file over many tasks.
     """
-    info = archive.inspect_records(tables.load_warc_records(spark, root))
-    w = Window.partitionBy("warc_filename").orderBy("record_offset")
-    info = info.withColumn("expected", F.lag(F.col("record_offset") + F.col("record_length")).over(w))
-    info = info.withColumn("step_ok", F.when(F.col("expected").isNull(), F.col("record_offset") == 0)
-                           .otherwise(F.col("record_offset") == F.col("expected")))
+    info = archive.inspect_records(tables.load_warc_records(spark, root)).persist()
+    starts = info.select(F.col("warc_filename").alias("s_file"), F.col("record_offset").alias("s_off"))
+    followed = info.join(
+        starts,
+        (F.col("warc_filename") == F.col("s_file"))
+        & ((F.col("record_offset") + F.col("record_length")) == F.col("s_off")),
+        "left_semi",
+    ).groupBy("warc_filename").agg(F.count(F.lit(1)).alias("n_followed"))
 
     def n_type(t):
         return F.sum((F.coalesce(F.col("warc_type"), F.lit("")) == t).cast("long")).alias(f"n_{t}")
 
-    return info.groupBy("warc_filename").agg(
+    stats = info.groupBy("warc_filename").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.sum("record_length").alias("n_bytes"),
         n_type("response"), n_type("revisit"), n_type("request"), n_type("metadata"), n_type("warcinfo"),
         F.sum(F.col("damaged").cast("long")).alias("n_damaged"),
-        F.bool_and("step_ok").alias("contiguous"),
+        F.min("record_offset").alias("first_offset"),
     )
+    contiguous = ((F.col("first_offset") == 0)
+                  & (F.coalesce(F.col("n_followed"), F.lit(0)) == F.col("n_records") - 1))
+    return (stats.join(followed, "warc_filename", "left")
+            .select("warc_filename", "n_records", "n_bytes", "n_response", "n_revisit", "n_request",
+                    "n_metadata", "n_warcinfo", "n_damaged", contiguous.alias("contiguous")))
+
+
+ARCHIVE_FILE_CONTIGUITY_SQL = """
+SELECT warc_filename,
+       min(record_offset) = 0 AND bool_and(coalesce(nxt = record_offset + record_length, true)) AS contiguous
+FROM (SELECT *, lead(record_offset) OVER (PARTITION BY warc_filename ORDER BY record_offset) AS nxt
+      FROM warc_records)
+GROUP BY warc_filename
+"""
 
 
 def index_pointers(spark: SparkSession, root: str) -> DataFrame:

@@ -147,3 +147,13 @@ def test_range_fetch_over_https_with_fake_connection():
     assert store.read("f.warc.gz", 10, 5) == (blob[10:15], None)
     assert store.read("g.warc.gz", 0, 5) == (None, "missing file")
     assert store.read("f.warc.gz", 1020, 10) == (None, "short read")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_archive_contiguity_matches_ordered_check(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    got = archive_jobs.archive_file_stats(spark, root).select("warc_filename", "contiguous").toPandas()
+    want = duck(root).execute(archive_jobs.ARCHIVE_FILE_CONTIGUITY_SQL).fetchdf()
+    assert rows_of(got) == rows_of(want)
+    counts = archive_jobs.archive_file_stats(spark, root).agg(F.sum("n_records")).collect()[0][0]
+    assert counts == duck(root).execute("SELECT count(*) FROM warc_records").fetchone()[0]
