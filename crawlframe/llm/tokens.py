@@ -40,7 +40,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class _Powers:
+class Powers:
     """Powers of the hash base and of its inverse, grown on demand."""
 
     up = np.ones(1, np.uint64)
@@ -72,7 +72,7 @@ def hash_words(data: np.ndarray, edges: np.ndarray, table: np.ndarray) -> tuple[
     cut[edges] = True
     starts = np.flatnonzero(inside & (~before | cut))
     ends = np.flatnonzero(before & (~inside | cut))
-    up, down = _Powers.upto(len(letters) + 1)
+    up, down = Powers.upto(len(letters) + 1)
     sums = np.zeros(len(letters) + 1, np.uint64)
     np.cumsum(letters * up[:len(letters)], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts])
