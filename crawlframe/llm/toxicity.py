@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.llm import corpus, tokens
+from crawlframe.llm.decontamination import shingle_hashes
 from crawlframe.llm.language_id import labelled_sample
 
 #: Words also count by their first bytes, which groups the forms of a word.
@@ -35,6 +36,22 @@ def term_counts(text: str | None) -> Counter:
     return words
 
 
+def without_near_copies(texts: pa.Array) -> list[int]:
+    """Rows of ``texts`` without those that nearly repeat an earlier row.
+
+    Copies of one toxic text would make its ordinary words look telling.
+    """
+    keep, seen = [], set()
+    for row, hashes, edges in tokens.spans(texts, tokens.ALPHANUMERIC):
+        for i in range(len(edges) - 1):
+            shingles = shingle_hashes(hashes[edges[i]:edges[i + 1]], 5)
+            lowest = {int(tokens.mix(shingles + np.uint64(n)).min()) for n in range(5)} if len(shingles) else set()
+            if not lowest & seen:
+                keep.append(row + i)
+            seen |= lowest
+    return keep
+
+
 def telling_terms(texts: list[Counter], toxic: np.ndarray, least: float = 24.0) -> list[bytes]:
     """Terms found in more toxic texts than chance explains (likelihood ratio above ``least``)."""
     seen: dict[bool, Counter] = {True: Counter(), False: Counter()}
@@ -162,7 +179,8 @@ def _document_frequency(batches: Iterator[pa.RecordBatch], terms: list[bytes]):
 def fit(docs: DataFrame, labels: DataFrame, per_label: int = 3000, k: int = 15) -> ToxicityModel:
     """Learn from about ``per_label`` labelled texts of either kind; weights come from all texts."""
     rows = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where("text is not null")
-    sample = labelled_sample(rows, "toxic", "doc_id", per_label).dropDuplicates(["text"]).toArrow().sort_by("doc_id")
+    sample = labelled_sample(rows, "toxic", "doc_id", per_label).toArrow().sort_by("doc_id")
+    sample = sample.take(pa.array(without_near_copies(sample.column("text")), pa.int64()))
     toxic = np.array([bool(y) for y in sample.column("toxic").to_pylist()], float)
     texts = [term_counts(t) for t in sample.column("text").to_pylist()]
     terms = telling_terms(texts, toxic)
