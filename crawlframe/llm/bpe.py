@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +43,8 @@ def _encode_bucket(requests: pa.Table, definition: str) -> pa.Table:
     starts = np.cumsum(lengths) - lengths
     packed = [word_table.pack(lengths[at].astype(np.uint32).tobytes() + flat[_runs(starts[at], lengths[at])].tobytes())
               for at in places]
-    return pa.table({"block": requests.column("block"), "words": requests.column("words"),
-                     "ids": pa.array(packed, pa.binary())})
+    return pa.table({"block": requests.column("block"), "bucket": requests.column("bucket"),
+                     "values": pa.array(packed, pa.binary())})
 
 
 def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -53,16 +53,9 @@ def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
 
 
-def _place_ids(rows: pa.Table, answers: list[dict]) -> pa.Table:
-    index: dict[bytes, int] = {}
-    lengths, flat, known = [], [], 0
-    for answer in answers:
-        words = word_table.unpack(answer["words"]).split(b"\n")
-        values = np.frombuffer(word_table.unpack(answer["ids"]), np.uint32)
-        index.update(zip(words, range(known, known + len(words))))
-        known += len(words)
-        lengths.append(values[:len(words)].astype(np.int64))
-        flat.append(values[len(words):])
+def _place_ids(rows: pa.Table, index: dict[bytes, int], values: list[tuple[int, bytes]]) -> pa.Table:
+    parts = [(n, np.frombuffer(packed, np.uint32)) for n, packed in values]
+    lengths, flat = [part[:n].astype(np.int64) for n, part in parts], [part[n:] for n, part in parts]
     sizes = np.concatenate(lengths) if lengths else np.zeros(0, np.int64)
     ids = np.concatenate(flat) if flat else np.zeros(0, np.uint32)
     starts = np.cumsum(sizes) - sizes
@@ -76,21 +69,26 @@ def _place_ids(rows: pa.Table, answers: list[dict]) -> pa.Table:
     return rows.drop_columns(["text"]).append_column("ids", lists)
 
 
-def encode(docs: DataFrame, definition: str) -> DataFrame:
+def encode(docs: DataFrame, definition: str, finish: Callable[[pa.Table], pa.Table] | None = None,
+           schema: str | None = None) -> DataFrame:
     """``docs`` with ``ids`` (array of int) in place of ``text``.
 
     ``definition`` is the JSON text of a tokenizer whose pieces don't cross ASCII white
     space. The ids are those of encoding each whole text without added special
     tokens; special tokens written out in a text are read as such. Null and empty texts
     give an empty array. Repeated rows are kept. A column of ``docs`` named ``ids`` is
-    replaced. ``docs`` must be a stored table, as it is read twice.
+    replaced. ``docs`` must be a stored table, as it is read twice. ``finish``, with the ``schema`` of
+    what it returns, changes each encoded block of rows before it leaves its task.
     """
     docs = docs.drop("ids")
-    asked = word_table.word_requests(docs.select("text", F.lit(True).alias("counted")), bytes.split)
-    answers = word_table.once_per_bucket(asked, lambda t: _encode_bucket(t, definition),
-                                         "block long, words binary, ids binary")
-    kept = docs.drop("text").schema
-    return word_table.read_with_answers(docs, answers, _place_ids, corpus.extended(kept, "ids array<int>"))
+    table = word_table.WordTable(docs, bytes.split)
+    answers = table.once(table.requests(), lambda t: _encode_bucket(t, definition),
+                         "block long, bucket int, values binary")
+
+    def read(*block) -> pa.Table:
+        return finish(_place_ids(*block)) if finish else _place_ids(*block)
+
+    return table.read(answers, read, schema or corpus.extended(docs.drop("text").schema, "ids array<int>"))
 
 
 def piece_table(definition: str) -> pa.Array:
@@ -102,7 +100,7 @@ def piece_table(definition: str) -> pa.Array:
     return pa.array(pieces, pa.string())
 
 
-def decode_batches(batches: Iterator[pa.RecordBatch], pieces: pa.Array) -> Iterator[pa.RecordBatch]:
+def decode_batches(batches: Iterable[pa.RecordBatch], pieces: pa.Array) -> Iterator[pa.RecordBatch]:
     """Add ``decoded``: the pieces of each row's ids, joined by spaces."""
     for batch in batches:
         ids = batch.column("ids")
@@ -127,21 +125,22 @@ def read_definition(folder: str | None = None, name: str = "word_bpe_49k.json")
         return f.read()
 
 
-def _digests(batches: Iterator[pa.RecordBatch]):
-    for batch in batches:
-        ids, texts = batch.column("ids"), batch.column("decoded").to_pylist()
-        rows = [np.asarray(ids[i].values, np.uint32).tobytes() for i in range(len(ids))]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array([len(r) // 4 for r in rows], pa.int64()),
-             pa.array([hashlib.sha256(r).hexdigest() for r in rows], pa.string()),
-             pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts], pa.string())],
-            ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+def _digests(encoded: pa.Table, pieces: pa.Array) -> pa.Table:
+    rows = []
+    for batch in decode_batches(encoded.to_batches(max_chunksize=500), pieces):
+        for doc_id, ids, text in zip(*batch.columns):
+            raw = np.asarray(ids.values, np.uint32).tobytes()
+            rows.append((doc_id.as_py(), len(raw) // 4, hashlib.sha256(raw).hexdigest(),
+                         hashlib.sha256(text.as_py().encode()).hexdigest()))
+    names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+    kinds = [pa.int64(), pa.int64(), pa.string(), pa.string()]
+    return pa.table([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)], names)
 
 
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token counts of all documents, with digests of the ids and of the text they decode to."""
     definition = read_definition()
-    encoded = encode(corpus.table(spark, root, "documents").select("doc_id", "text"), definition)
     pieces = piece_table(definition)
-    return encoded.mapInArrow(lambda b: _digests(decode_batches(b, pieces)),
-                              "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return encode(corpus.table(spark, root, "documents").select("doc_id", "text"), definition,
+                  lambda encoded: _digests(encoded, pieces),
+                  "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

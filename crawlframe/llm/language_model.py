@@ -150,20 +150,14 @@ def _answer(requests: pa.Table, pieces: Pieces, total: int, distinct: int) -> pa
             own = np.log(np.maximum(counts - DISCOUNT, 0) / total)
         log_p = np.logaddexp(own, np.log(DISCOUNT * distinct / total) + log_p)
     packed = [word_table.pack(counts[at].tobytes() + log_p[at].tobytes()) for at in places]
-    return pa.table({"block": requests.column("block"), "words": requests.column("words"),
+    return pa.table({"block": requests.column("block"), "bucket": requests.column("bucket"),
                      "values": pa.array(packed, pa.binary())})
 
 
-def _score(rows: pa.Table, answers: list[dict], total: int, distinct: int, ends: int) -> pa.Table:
-    index: dict[bytes, int] = {}
-    counts, log_p, known = [np.zeros(0, np.int64)], [np.zeros(0)], 0
-    for answer in answers:
-        words = word_table.unpack(answer["words"]).split(b"\n")
-        values = word_table.unpack(answer["values"])
-        index.update(zip(words, range(known, known + len(words))))
-        known += len(words)
-        counts.append(np.frombuffer(values[:8 * len(words)], np.int64))
-        log_p.append(np.frombuffer(values[8 * len(words):], np.float64))
+def _score(rows: pa.Table, index: dict[bytes, int], values: list[tuple[int, bytes]],
+           total: int, distinct: int, ends: int) -> pa.Table:
+    counts = [np.zeros(0, np.int64)] + [np.frombuffer(packed[:8 * n], np.int64) for n, packed in values]
+    log_p = [np.zeros(0)] + [np.frombuffer(packed[8 * n:], np.float64) for n, packed in values]
     count, log_p = np.concatenate(counts), np.concatenate(log_p)
     scale = total + ends + 0.5 * (distinct + (ends > 0) + 1)
     base = np.log10((count + 0.5) / scale)
@@ -197,12 +191,12 @@ def score_texts(docs: DataFrame, held_out: str, weights: dict[bytes, float], rou
     docs = docs.drop("n_tokens", "n_known", "base_score", "score", "train_tokens")
     counted = F.coalesce(~F.col(held_out), F.lit(False))
     ends = docs.where(counted).count()
-    asked = corpus.saved(word_table.word_requests(docs.select("text", counted.alias("counted")), split_words))
+    table = word_table.WordTable(docs, split_words)
+    asked = corpus.saved(table.requests(counted))
     total = distinct = 0
     for _ in range(max(1, rounds)):
         pieces = Pieces(weights)
-        uses = (word_table.once_per_bucket(asked, lambda t: _expect(t, pieces),
-                                           "piece int, uses double, tokens long, distinct long")
+        uses = (table.once(asked, lambda t: _expect(t, pieces), "piece int, uses double, tokens long, distinct long")
                 .groupBy("piece").agg(F.sum("uses").alias("uses"), F.sum("tokens").alias("tokens"),
                                       F.sum("distinct").alias("distinct")).collect())  # a row per piece
         total, distinct = (max((r[k] for r in uses if r["piece"] == -1), default=0) for k in ("tokens", "distinct"))
@@ -213,11 +207,11 @@ def score_texts(docs: DataFrame, held_out: str, weights: dict[bytes, float], rou
                     prior[r["piece"]] += r["uses"]
             weights = dict(zip(pieces.strings, np.log(prior).tolist()))
     pieces = Pieces(weights)
-    answers = word_table.once_per_bucket(asked, lambda t: _answer(t, pieces, total, distinct),
-                                         "block long, words binary, values binary")
+    answers = table.once(asked, lambda t: _answer(t, pieces, total, distinct),
+                         "block long, bucket int, values binary")
     schema = corpus.extended(docs.drop("text").schema, "n_tokens long, n_known long, base_score double, "
                                                        "score double, train_tokens long")
-    return word_table.read_with_answers(docs, answers, lambda r, a: _score(r, a, total, distinct, ends), schema)
+    return table.read(answers, lambda *block: _score(*block, total, distinct, ends), schema)
 
 
 def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:

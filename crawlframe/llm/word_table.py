@@ -12,17 +12,17 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
-from typing import Any
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A block ends with the text that takes it past this many bytes.
 BLOCK_BYTES = 16 << 20
+_CHANGED = "the documents changed between two readings; store them as a table first"
 REQUESTS = "bucket int, block long, words binary, counts binary"
 
 
@@ -58,6 +58,14 @@ def _texts(block: pa.Table) -> Iterator[bytes]:
     return ((t or "").encode() for t in block.column("text").to_pylist())
 
 
+def _by_bucket(words, buckets: int) -> dict[int, list[bytes]]:
+    """Distinct words by the bucket they belong to, in the order they come."""
+    asked = defaultdict(list)
+    for word in words:
+        asked[crc32(word) % buckets].append(word)
+    return asked
+
+
 def _ask(batches, split: Callable[[bytes], list[bytes]], buckets: int):
     for block, rows in _blocks(batches):
         counts: Counter = Counter()
@@ -66,26 +74,13 @@ def _ask(batches, split: Callable[[bytes], list[bytes]], buckets: int):
                 counts.update(split(text))
             else:
                 counts.update(dict.fromkeys(split(text), 0))
-        asked = defaultdict(list)
-        for word in counts:
-            asked[crc32(word) % buckets].append(word)
-        for bucket, words in asked.items():
+        for bucket, words in _by_bucket(counts, buckets).items():
             numbers = np.fromiter(map(counts.__getitem__, words), np.int64, len(words))
             yield pa.RecordBatch.from_arrays(
                 [pa.array([bucket], pa.int32()), pa.array([block]), pa.array([pack(b"\n".join(words))]),
                  pa.array([pack(numbers.tobytes())])], ["bucket", "block", "words", "counts"])
 
 
-def word_requests(docs: DataFrame, split: Callable[[bytes], list[bytes]]) -> DataFrame:
-    """The distinct words of every block of ``docs`` (text, counted), by bucket of words.
-
-    ``split`` turns UTF-8 text into words without line feeds. ``counts`` holds how often
-    each word stands in the block's rows whose ``counted`` is true.
-    """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return docs.select("text", "counted").mapInArrow(lambda b: _ask(b, split, buckets), REQUESTS)
-
-
 def bucket_words(requests: pa.Table) -> tuple[list[bytes], np.ndarray, list[np.ndarray]]:
     """A bucket's distinct words, their total counts, and the places of each request's words among them."""
     index: defaultdict = defaultdict()
@@ -109,28 +104,58 @@ def _pack_rows(batches):
                                          ["block", "rows"])
 
 
-def read_with_answers(docs: DataFrame, answers: DataFrame,
-                      read: Callable[[pa.Table, list[dict[str, Any]]], pa.Table], schema) -> DataFrame:
-    """``read(rows, answers)`` for every block of ``docs``, as one DataFrame.
+class WordTable:
+    """The distinct words of ``docs``, a table with ``text``.
 
-    ``docs`` must be the same stored table, in the same order, as the one given to
-    ``word_requests``; if a block comes out differently the job fails instead of giving
-    wrong results.
+    ``split`` turns UTF-8 text into words without line feeds. ``docs`` is read twice, so it must be a stored
+    table; if a block comes out differently the second time, the job fails instead of
+    giving wrong results.
     """
-    def meet(left: pa.Table, right: pa.Table) -> pa.Table:
-        if not right.num_rows and not left.num_rows:
-            return pa.table({})
-        found = right.to_pylist()
-        parts = [read(pa.ipc.open_stream(unpack(packed)).read_all(), found)
-                 for packed in left.column("rows").to_pylist()]
-        if not parts:
-            raise ValueError("the documents changed between two readings; store them as a table first")
-        return pa.concat_tables(parts)
-
-    packed = docs.mapInArrow(_pack_rows, "block long, rows binary")
-    return packed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(meet, schema)
-
-
-def once_per_bucket(requests: DataFrame, work: Callable[[pa.Table], pa.Table], schema) -> DataFrame:
-    """``work`` applied to all requests of each bucket of words."""
-    return requests.groupBy("bucket").applyInArrow(work, schema)
+
+    def __init__(self, docs: DataFrame, split: Callable[[bytes], list[bytes]]):
+        self.docs, self.split = docs, split
+        self.buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def requests(self, counted: Column | None = None) -> DataFrame:
+        """The distinct words of every block, by bucket of words.
+
+        ``counts`` holds how often each word stands in the rows for which ``counted`` is true.
+        """
+        split, buckets = self.split, self.buckets
+        texts = self.docs.select("text", (F.lit(True) if counted is None else counted).alias("counted"))
+        return texts.mapInArrow(lambda b: _ask(b, split, buckets), REQUESTS)
+
+    @staticmethod
+    def once(requests: DataFrame, work: Callable[[pa.Table], pa.Table], schema) -> DataFrame:
+        """``work`` applied to all requests of each bucket."""
+        return requests.groupBy("bucket").applyInArrow(work, schema)
+
+    def read(self, answers: DataFrame, read: Callable[[pa.Table, dict[bytes, int], list[tuple[int, bytes]]], pa.Table],
+             schema) -> DataFrame:
+        """``read(rows, index, values)`` for every block of the documents, as one DataFrame.
+
+        ``answers`` holds ``block``, ``bucket`` and ``values``, which follow the request's words.
+        ``values`` lists them by bucket, with the number of words; ``index`` gives each word's place in that list.
+        """
+        split, buckets = self.split, self.buckets
+
+        def meet(left: pa.Table, right: pa.Table) -> pa.Table:
+            found = dict(zip(right.column("bucket").to_pylist(), right.column("values").to_pylist()))
+            parts = []
+            for packed in left.column("rows").to_pylist():
+                rows = pa.ipc.open_stream(unpack(packed)).read_all()
+                words = dict.fromkeys(word for text in _texts(rows) for word in split(text))
+                index: dict[bytes, int] = {}
+                values = []
+                for bucket, asked in _by_bucket(words, buckets).items():
+                    if bucket not in found:
+                        raise ValueError(_CHANGED)
+                    values.append((len(asked), unpack(found[bucket])))
+                    index.update(zip(asked, range(len(index), len(index) + len(asked))))
+                parts.append(read(rows, index, values))
+            if not parts:
+                raise ValueError(_CHANGED)
+            return pa.concat_tables(parts)
+
+        packed = self.docs.mapInArrow(_pack_rows, "block long, rows binary")
+        return packed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(meet, schema)
