@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -41,3 +43,26 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def extended(schema: StructType, ddl: str) -> StructType:
     """``schema`` followed by the columns of a DDL string."""
     return StructType(schema.fields + StructType.fromDDL(ddl).fields)
+
+
+#: Columns of ``vector_parts``.
+PARTS = "part int, values array<double>"
+_PARTS = 32
+
+
+def vector_parts(vector: np.ndarray) -> pa.Table:
+    """A vector of fixed length in a few rows, so that many tasks' vectors are added in parallel."""
+    parts = np.array_split(vector.astype(float), _PARTS)
+    return pa.table({"part": pa.array(range(_PARTS), pa.int32()),
+                     "values": pa.array([p.tolist() for p in parts], pa.list_(pa.float64()))})
+
+
+def _add(table: pa.Table) -> pa.Table:
+    total = table.column("values").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1).sum(0)
+    return pa.table({"part": table.column("part")[:1], "values": pa.array([total.tolist()], pa.list_(pa.float64()))})
+
+
+def summed_vector(parts: DataFrame, length: int) -> np.ndarray:
+    """The sum of all vectors in ``parts``; zeros if there is none."""
+    found = parts.groupBy("part").applyInArrow(_add, PARTS).toArrow().sort_by("part")
+    return found.column("values").combine_chunks().flatten().to_numpy() if found.num_rows else np.zeros(length)

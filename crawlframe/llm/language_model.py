@@ -135,11 +135,7 @@ def _expect(requests: pa.Table, pieces: Pieces) -> pa.Table:
     words, counts, _ = word_table.bucket_words(requests)
     seen = np.flatnonzero(counts)
     _, expected = word_likelihoods(pieces, [words[i] for i in seen], counts[seen])
-    used = np.flatnonzero(expected)
-    return pa.table({"piece": pa.array([-1, *used.tolist()], pa.int32()),
-                     "uses": pa.array([0.0, *expected[used].tolist()]),
-                     "tokens": pa.array([int(counts.sum())] + [0] * len(used), pa.int64()),
-                     "distinct": pa.array([len(seen)] + [0] * len(used), pa.int64())})
+    return corpus.vector_parts(np.append(expected, [counts.sum(), len(seen)]))
 
 
 def _answer(requests: pa.Table, pieces: Pieces, total: int, distinct: int) -> pa.Table:
@@ -196,16 +192,12 @@ def score_texts(docs: DataFrame, held_out: str, weights: dict[bytes, float], rou
     total = distinct = 0
     for _ in range(max(1, rounds)):
         pieces = Pieces(weights)
-        uses = (table.once(asked, lambda t: _expect(t, pieces), "piece int, uses double, tokens long, distinct long")
-                .groupBy("piece").agg(F.sum("uses").alias("uses"), F.sum("tokens").alias("tokens"),
-                                      F.sum("distinct").alias("distinct")).collect())  # a row per piece
-        total, distinct = (max((r[k] for r in uses if r["piece"] == -1), default=0) for k in ("tokens", "distinct"))
+        *uses, total, distinct = corpus.summed_vector(
+            table.once(asked, lambda t: _expect(t, pieces), corpus.PARTS), len(pieces.strings) + 2)
+        total, distinct = int(total), int(distinct)
         if total and rounds:
             prior = np.exp(pieces.log_p) * len(pieces.strings) * 0.01
-            for r in uses:
-                if r["piece"] >= 0:
-                    prior[r["piece"]] += r["uses"]
-            weights = dict(zip(pieces.strings, np.log(prior).tolist()))
+            weights = dict(zip(pieces.strings, np.log(prior + uses).tolist()))
     pieces = Pieces(weights)
     answers = table.once(asked, lambda t: _answer(t, pieces, total, distinct),
                          "block long, bucket int, values binary")

@@ -30,7 +30,6 @@ BANDS, ROWS = 16, 4
 SIMILARITY = 0.8
 #: Document frequencies are kept in this many slots, each shared by the words that hash to it.
 SLOTS = 1 << 18
-_PARTS = 32
 _DRAWS = 16
 
 
@@ -47,27 +46,13 @@ def _frequencies(batches: Iterator[pa.RecordBatch]):
             pairs = np.unique(row * SLOTS + _slot(hashes))
             counts += np.bincount(pairs % SLOTS, minlength=SLOTS)
             texts += len(edges) - 1
-    for part, values in enumerate(counts.reshape(_PARTS, -1)):
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([part], pa.int32()), pa.array([values.tolist()], pa.list_(pa.int64())), pa.array([texts])],
-            ["part", "counts", "texts"])
-
-
-def _add_parts(table: pa.Table) -> pa.Table:
-    values = table.column("counts").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1).sum(0)
-    return pa.table({"part": table.column("part")[:1], "counts": pa.array([values.tolist()], pa.list_(pa.int64())),
-                     "texts": pa.array([sum(table.column("texts").to_pylist())], pa.int64())})
+    yield from corpus.vector_parts(np.append(counts, texts)).to_batches()
 
 
 def word_weights(docs: DataFrame) -> np.ndarray:
     """Inverse document frequency of every slot over all texts; a table of fixed size."""
-    kind = "part int, counts array<long>, texts long"
-    parts = (docs.select("text").mapInArrow(_frequencies, kind).groupBy("part").applyInArrow(_add_parts, kind)
-             .toArrow().sort_by("part"))
-    if not parts.num_rows:
-        return np.ones(SLOTS, np.float32)
-    counts = parts.column("counts").combine_chunks().flatten().to_numpy()
-    return (np.log((1 + parts.column("texts")[0].as_py()) / (1 + counts)) + 1).astype(np.float32)
+    counts = corpus.summed_vector(docs.select("text").mapInArrow(_frequencies, corpus.PARTS), SLOTS + 1)
+    return (np.log((1 + counts[-1]) / (1 + counts[:-1])) + 1).astype(np.float32)
 
 
 def weighted_shingles(words: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
