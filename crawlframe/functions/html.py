@@ -31,16 +31,14 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 
 def charset_of(content_type: str | None, payload: bytes) -> str:
     """Charset from the Content-Type parameter, else a ``<meta charset>``, else UTF-8."""
-    for cand in (
-        (_CT_CHARSET.search(content_type).group(1) if content_type and _CT_CHARSET.search(content_type) else None),
-        (_META_CHARSET.search(payload[:4096]).group(1).decode("ascii", "replace")
-         if _META_CHARSET.search(payload[:4096]) else None),
-    ):
-        if cand:
-            try:
-                return codecs.lookup(cand).name
-            except LookupError:
-                continue
+    declared = _CT_CHARSET.search(content_type or "")
+    meta = _META_CHARSET.search(payload)
+    for name in (declared and declared.group(1), meta and meta.group(1).decode("ascii", "replace")):
+        try:
+            "".encode(name or "")  # refuses unknown names and codecs that aren't for text
+            return codecs.lookup(name).name
+        except (LookupError, TypeError, ValueError):
+            continue
     return "utf-8"
 
 
@@ -70,7 +68,9 @@ class PageParser(HTMLParser):
         self.blocks: list[tuple[str, int, bool, bool]] = []
         self._skip = 0
         self._skip_tag: list[str] = []
-        self._a_depth = 0
+        self._in_link = False
+        self._depth = 0
+        self._link_depth = 0
         self._select = 0
         self._heading = 0
         self._br = 0
@@ -93,8 +93,10 @@ class PageParser(HTMLParser):
                 if name == "href" and value is not None:
                     self.hrefs.append(value)
                     break
-            self._a_depth += 1
+            self._in_link, self._link_depth = True, self._depth  # a new link ends the one before
             return
+        if self._skip_tag == ["head"] and (tag == "body" or tag in BLOCK_TAGS):
+            self._skip_tag, self._skip = [], 0  # the page leaves out </head>
         if tag in SKIP_TAGS:
             if tag not in VOID_TAGS:
                 self._skip += 1
@@ -110,6 +112,7 @@ class PageParser(HTMLParser):
             return
         self._br = 0
         if tag in BLOCK_TAGS:
+            self._depth += tag != "hr"
             if tag == "select":
                 self._select += 1
             if tag in HEADING_TAGS:
@@ -133,7 +136,7 @@ class PageParser(HTMLParser):
             self._title_parts = None
             return
         if tag == "a":
-            self._a_depth = max(0, self._a_depth - 1)
+            self._in_link = False
             return
         if tag in SKIP_TAGS and self._skip_tag and tag in self._skip_tag:
             while self._skip_tag:
@@ -144,6 +147,9 @@ class PageParser(HTMLParser):
             return
         if tag in BLOCK_TAGS:
             self._flush()
+            self._depth = max(0, self._depth - 1)
+            if self._depth < self._link_depth:
+                self._in_link = False
             if tag == "select":
                 self._select = max(0, self._select - 1)
             if tag in HEADING_TAGS:
@@ -160,7 +166,7 @@ class PageParser(HTMLParser):
         if data.strip():
             self._br = 0
         self._cur.parts.append(data)
-        if self._a_depth:
+        if self._in_link:
             self._cur.link_chars += len(" ".join(data.split()))
 
     def close(self):

@@ -51,6 +51,11 @@ def host(url) -> Column:
     return F.when(F.instr(u, "//") > 0, F.lower(h)).otherwise(F.lit(""))
 
 
+def link_host(url) -> Column:
+    """:func:`host` of a link target; '' unless ``//`` starts it or follows its scheme, as in script links."""
+    return F.when(_c(url).rlike(r"^([A-Za-z][A-Za-z0-9+.-]*:)?//"), host(url)).otherwise(F.lit(""))
+
+
 def last_label(name) -> Column:
     """Text after the last '.' of ``name``; '' when there is no '.'."""
     n = _c(name)

@@ -9,12 +9,10 @@ so that the calling job turns it into a row.
 
 from __future__ import annotations
 
+import contextlib
 import re
 import zlib
 
-# Upper bound on the decompressed size of one record; larger ones are errors.
-MAX_RECORD_BYTES = 64 * 1024 * 1024
-
 _STATUS_RE = re.compile(rb"^HTTP/\d(?:\.\d)?\s+(\d{3})")
 
 
@@ -22,15 +20,13 @@ class DecodeError(Exception):
     pass
 
 
-def gunzip_member(raw: bytes, limit: int = MAX_RECORD_BYTES, allow_trailing: bool = False) -> bytes:
+def gunzip_member(raw: bytes, allow_trailing: bool = False) -> bytes:
     """Decompress exactly one complete gzip member."""
     d = zlib.decompressobj(16 + zlib.MAX_WBITS)
     try:
-        out = d.decompress(raw, limit)
+        out = d.decompress(raw)
     except zlib.error as e:
         raise DecodeError(f"gzip: {e}") from None
-    if d.unconsumed_tail:
-        raise DecodeError("record exceeds size limit")
     if not d.eof:
         raise DecodeError("truncated gzip member")
     if d.unused_data and not allow_trailing:
@@ -128,13 +124,7 @@ def decode_record(raw: bytes | None) -> dict:
             m = _STATUS_RE.match(status_line)
             out["status"] = int(m.group(1)) if m else None
             out["content_type"] = http_headers.get("content-type")
-            te = (http_headers.get("transfer-encoding") or "").lower()
-            if "chunked" in te:
-                body = dechunk(body)
-            ce = (http_headers.get("content-encoding") or "").lower().strip()
-            if ce in ("gzip", "x-gzip") and body:
-                body = gunzip_member(body, allow_trailing=True)
-            out["payload"] = body
+            out["payload"] = plain_body(body, http_headers)
     except DecodeError as e:
         out.update({k: None for k in out})
         out["error"] = "decode"
@@ -146,6 +136,19 @@ def decode_record(raw: bytes | None) -> dict:
     return out
 
 
+def plain_body(body: bytes, headers: dict[str, str]) -> bytes:
+    """The body without its codings; archives often keep the headers of a body they stored plain."""
+    chunked = "chunked" in (headers.get("transfer-encoding") or "").lower()
+    if chunked and re.match(rb"[0-9a-fA-F]+[ \t]*(;[^\n]*)?\r?\n", body):
+        with contextlib.suppress(DecodeError):
+            body = dechunk(body)
+    coding = (headers.get("content-encoding") or "").lower().strip()
+    if coding in ("gzip", "x-gzip") and body.startswith(b"\x1f\x8b"):
+        with contextlib.suppress(DecodeError):
+            body = gunzip_member(body, allow_trailing=True)
+    return body
+
+
 def inspect_record(raw: bytes | None) -> tuple[str | None, bool]:
     """WARC-Type of a stored record and whether it is damaged.
 

@@ -57,7 +57,7 @@ def pagerank(edges: DataFrame, src: str, dst: str, *, iterations: int = 15, damp
         "node", F.coalesce("has_out", F.lit(False)).alias("has_out")).persist()
     n = nodes.count()
     if n == 0:
-        return nodes.select(F.col("node").alias("host"), F.lit(0.0).alias("rank"))
+        return nodes.select("node", F.lit(0.0).alias("rank"))
     ranks = nodes.select("node", "has_out", F.lit(1.0 / n).alias("rank")).repartition(parts, "node")
     for _ in range(iterations):
         dangling = ranks.where(~F.col("has_out")).agg(F.sum("rank")).collect()[0][0] or 0.0

@@ -9,7 +9,11 @@ index is split into files or tasks.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,55 +32,48 @@ DEFAULT_STATUSES = (200,)
 
 
 def utc_compact(ts) -> Column:
-    """A timestamp as a UTC ``yyyyMMddHHmmss`` string, whatever the session time zone."""
+    """A timestamp as a UTC ``yyyyMMddHHmmss`` string, whatever the session time zone.
+
+    Counted from the epoch, so hours that a summer-time change repeats stay apart.
+    """
     col = F.col(ts) if isinstance(ts, str) else ts
-    wall = F.convert_timezone(None, F.lit("UTC"), col.cast("timestamp_ntz"))
-    return F.date_format(wall, "yyyyMMddHHmmss")
+    since_epoch = F.make_dt_interval(secs=(F.unix_micros(col.cast("timestamp")) / F.lit(1_000_000)).cast("decimal(18,6)"))
+    return F.date_format(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since_epoch, "yyyyMMddHHmmss")
 
 
 def mime_matches(col, prefixes: Sequence[str]) -> Column:
-    """Lower-cased MIME starts with any lower-cased prefix; NULL never matches."""
-    c = F.lower(F.col(col) if isinstance(col, str) else col)
-    cond = F.lit(False)
-    for p in prefixes:
-        cond = cond | c.startswith(p.lower())
-    return F.coalesce(cond, F.lit(False))
-
-
-def select_index(
-    index: DataFrame,
-    *,
-    crawls: Sequence[str] | str = DEFAULT_CRAWL,
-    tlds: Sequence[str] = DEFAULT_TLDS,
-    mime_prefixes: Sequence[str] = DEFAULT_MIME_PREFIXES,
-    statuses: Sequence[int] = DEFAULT_STATUSES,
-    https_only: bool = True,
-    min_content_length: int | None = None,
-    exclude_querystrings: bool = False,
-) -> DataFrame:
-    """Filter index rows by crawl, TLD, MIME prefix, status and scheme.
-
-    An empty ``tlds``, ``mime_prefixes`` or ``statuses`` list disables that
-    filter. TLD options are lower-cased and compared with the stored column.
-    ``min_content_length`` bounds ``warc_record_length`` from below and
-    ``exclude_querystrings`` keeps only URLs with a NULL or empty query.
+    """The MIME type starts with one of ``prefixes`` in any case; NULL never does."""
+    pattern = "(?i)^(" + "|".join(re.escape(p) for p in prefixes) + ")" if prefixes else "(?!)"
+    return F.coalesce((F.col(col) if isinstance(col, str) else col).rlike(pattern), F.lit(False))
+
+
+@dataclass(frozen=True)
+class Selection:
+    """Which captures a job works on.
+
+    One description serves tables, sample tiers and streams: :meth:`predicate` is a
+    single expression over index columns, which Spark splits up and pushes into the
+    scan. An empty ``tlds``, ``mime_prefixes`` or ``statuses`` admits every value.
     """
-    if isinstance(crawls, str):
-        crawls = [crawls]
-    df = index.where(F.col("crawl").isin(list(crawls)))
-    if tlds:
-        df = df.where(F.col("url_host_tld").isin([t.lower() for t in tlds]))
-    if mime_prefixes:
-        df = df.where(mime_matches("content_mime_detected", mime_prefixes))
-    if statuses:
-        df = df.where(F.col("fetch_status").isin([int(s) for s in statuses]))
-    if https_only:
-        df = df.where(urls.url_scheme_is("url", "https"))
-    if min_content_length is not None:
-        df = df.where(F.col("warc_record_length") >= F.lit(int(min_content_length)))
-    if exclude_querystrings:
-        df = df.where(F.col("url_query").isNull() | (F.col("url_query") == ""))
-    return df
+
+    crawls: Sequence[str] = (DEFAULT_CRAWL,)
+    tlds: Sequence[str] = DEFAULT_TLDS
+    mime_prefixes: Sequence[str] = DEFAULT_MIME_PREFIXES
+    statuses: Sequence[int] = DEFAULT_STATUSES
+    https_only: bool = True
+    min_record_length: int = 0
+    with_query: bool = True
+
+    def predicate(self) -> Column:
+        listed = {"crawl": self.crawls, "url_host_tld": [t.lower() for t in self.tlds], "fetch_status": self.statuses}
+        wanted = [
+            (not self.with_query, F.coalesce(F.col("url_query"), F.lit("")) == ""),
+            (self.min_record_length, F.col("warc_record_length") >= self.min_record_length),
+            (self.https_only, urls.url_scheme_is("url", "https")),
+            (self.mime_prefixes, mime_matches("content_mime_detected", self.mime_prefixes)),
+        ]
+        tests = [F.col(name).isin(list(values)) for name, values in listed.items() if values]
+        return reduce(and_, tests + [test for needed, test in wanted if needed], F.lit(True))
 
 
 def with_sample_hash(df: DataFrame, seed: int = 42, *, url="url", filename="warc_filename",
@@ -139,30 +136,16 @@ def hash_cap(df: DataFrame, n) -> DataFrame:
 
 
 def to_offsets(df: DataFrame) -> DataFrame:
-    """Project index rows to the offsets table columns."""
-    return df.select(
-        "url",
-        F.col("url_host_registered_domain").alias("domain"),
-        F.col("url_host_tld").alias("tld"),
-        "crawl",
-        utc_compact("fetch_time").alias("timestamp"),
-        "warc_filename",
-        "warc_record_offset",
-        "warc_record_length",
-        "content_mime_detected",
-    )
+    """Index rows as pointers; the capture time is ``fetch_time``, or ``timestamp`` in indexes that call it so."""
+    time = "fetch_time" if "fetch_time" in df.columns else "timestamp"
+    named = {"domain": F.col("url_host_registered_domain"), "tld": F.col("url_host_tld"), "timestamp": utc_compact(time)}
+    return df.select(*[named.get(c, F.col(c)).alias(c) for c in OFFSET_COLUMNS])
 
 
-def filter_index(index: DataFrame, *, crawl: str = DEFAULT_CRAWL, tlds=DEFAULT_TLDS,
-                 mime_prefixes=DEFAULT_MIME_PREFIXES, statuses=DEFAULT_STATUSES,
-                 https_only: bool = True, fraction=0.02, cap=200_000, seed: int = 42) -> DataFrame:
-    """The index selection: filters, keyed-hash sample, keyed-hash cap, offsets projection."""
-    df = select_index(index, crawls=crawl, tlds=tlds, mime_prefixes=mime_prefixes,
-                      statuses=statuses, https_only=https_only)
-    df = with_sample_hash(df, seed)
-    df = hash_sample(df, fraction)
-    df = hash_cap(df, cap)
-    return to_offsets(df)
+def sampled_offsets(index: DataFrame, selection: Selection, fraction=0.02, cap=200_000, seed: int = 42) -> DataFrame:
+    """Pointers of a keyed-hash sample of the selected captures, at most ``cap`` of them."""
+    chosen = with_sample_hash(index.where(selection.predicate()), seed)
+    return to_offsets(hash_cap(hash_sample(chosen, fraction), cap))
 
 
 def fraction_tiers(eligible: DataFrame, tiers: dict[str, float]) -> DataFrame:

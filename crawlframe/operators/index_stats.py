@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlframe.functions import hashing, urls
+from crawlframe.functions import urls
 from crawlframe.operators.index import latest_capture, mime_matches
 
 
@@ -226,26 +226,15 @@ def approx_record_length_quantiles(index: DataFrame, accuracy: int = 10_000) ->
                     F.col("q")[2].alias("p99")))
 
 
-def approx_top_domains(index: DataFrame, k: int = 20, eps: float = 0.001, z: float = 6.0,
-                       seed: int = 42) -> DataFrame:
-    """Heavy-hitter registered domains per crawl from a keyed-hash sample.
+def approx_top_domains(index: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` registered domains with the most captures in each crawl.
 
-    A crawl of ``n`` rows is sampled at rate ``p = min(1, z^2 / (eps^2 n))``;
-    a domain's count is estimated as its sampled count / p, whose standard
-    error is at most ``sqrt(n / p) = eps * n / z``. Small crawls are counted
-    exactly; a crawl of billions of rows reads a small fraction of them into
-    the aggregate. The per-crawl row counts are a tiny aggregate.
+    The counts are exact: partial sums per task fold a hot domain before the
+    shuffle, which costs less than drawing a sample first.
     """
     warc = index.where((F.col("subset") == "warc") & F.col("url_host_registered_domain").isNotNull())
-    sizes = warc.groupBy("crawl").agg(F.count(F.lit(1)).alias("n_c"))
-    rate = F.least(F.lit(1.0), F.lit(z * z / (eps * eps)) / F.col("n_c"))
-    rates = F.broadcast(sizes.select("crawl", rate.alias("p")))
-    h = hashing.keyed_hash(hashing.sample_key("url", "warc_filename", "warc_record_offset"), seed)
-    sampled = (warc.join(rates, "crawl")
-               .where((F.col("p") >= 1.0) | (h < F.col("p") * F.lit(float(hashing.HASH_SPACE)))))
-    counts = (sampled.groupBy("crawl", F.col("url_host_registered_domain").alias("domain"))
-              .agg(F.count(F.lit(1)).alias("c"), F.first("p").alias("p"))
-              .withColumn("est", F.round(F.col("c") / F.col("p")).cast("long")))
+    counts = (warc.groupBy("crawl", F.col("url_host_registered_domain").alias("domain"))
+              .agg(F.count(F.lit(1)).alias("est")))
     return (top_per_group(counts, ["crawl"], [F.desc("est"), F.asc("domain")], k)
             .select("crawl", "domain", "est"))
 

@@ -22,7 +22,7 @@ def is_internal(dst: Column, domain: Column) -> Column:
 def link_hosts(curated: DataFrame) -> DataFrame:
     """One row per outlink with a non-empty destination host: domain, url, dst_url, dst_domain."""
     links = curated.select("domain", "url", F.explode("outlinks").alias("dst_url"))
-    return (links.withColumn("dst_domain", urls.host("dst_url"))
+    return (links.withColumn("dst_domain", urls.link_host("dst_url"))
             .where(F.col("dst_domain") != ""))
 
 
@@ -44,7 +44,7 @@ def page_link_stats(curated: DataFrame) -> DataFrame:
     Computed per row with array functions, so no shuffle is needed.
     """
     parsed = curated.where(F.col("digest").isNotNull())
-    hosts = F.transform("outlinks", lambda u: urls.host(u))
+    hosts = F.transform("outlinks", lambda u: urls.link_host(u))
     with_host = F.filter(hosts, lambda h: h != "")
     internal = F.filter(with_host, lambda h: is_internal(h, F.col("domain")))
     n_with = F.size(with_host)
@@ -71,7 +71,7 @@ def external_link_ratio(links: DataFrame) -> DataFrame:
 def tld_link_flows(curated: DataFrame) -> DataFrame:
     """Links and distinct source pages between top-level domains."""
     links = (curated.select("tld", "warc_filename", "offset", F.explode("outlinks").alias("dst_url"))
-             .withColumn("dst_domain", urls.host("dst_url")).where(F.col("dst_domain") != ""))
+             .withColumn("dst_domain", urls.link_host("dst_url")).where(F.col("dst_domain") != ""))
     return (links.select(F.col("tld").alias("src_tld"),
                          F.substring_index("dst_domain", ".", -1).alias("dst_tld"), "warc_filename", "offset")
             .groupBy("src_tld", "dst_tld")

@@ -81,7 +81,7 @@ def archive_file_stats(spark: SparkSession, root: str) -> DataFrame:
     The record bytes are inspected once in Arrow batches. Contiguity needs no
     per-file ordering: with distinct offsets, a file is contiguous exactly when
     its smallest offset is 0 and every record but one ends where another record
-    of the file starts, which a semi-join on (file, end = start) counts while
+    of the file starts, and no bytes are counted twice, which a semi-join on (file, end = start) counts while
     spreading the work of a large file over many tasks.
     """
     info = archive.inspect_records(tables.load_warc_records(spark, root)).persist()
@@ -102,9 +102,11 @@ def archive_file_stats(spark: SparkSession, root: str) -> DataFrame:
         n_type("response"), n_type("revisit"), n_type("request"), n_type("metadata"), n_type("warcinfo"),
         F.sum(F.col("damaged").cast("long")).alias("n_damaged"),
         F.min("record_offset").alias("first_offset"),
+        F.max(F.col("record_offset") + F.col("record_length")).alias("end"),
     )
     contiguous = ((F.col("first_offset") == 0)
-                  & (F.coalesce(F.col("n_followed"), F.lit(0)) == F.col("n_records") - 1))
+                  & (F.coalesce(F.col("n_followed"), F.lit(0)) == F.col("n_records") - 1)
+                  & (F.col("n_bytes") == F.col("end")))
     return (stats.join(followed, "warc_filename", "left")
             .select("warc_filename", "n_records", "n_bytes", "n_response", "n_revisit", "n_request",
                     "n_metadata", "n_warcinfo", "n_damaged", contiguous.alias("contiguous")))

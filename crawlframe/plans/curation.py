@@ -138,8 +138,8 @@ def page_language(spark: SparkSession, root: str) -> DataFrame:
 def merge_curated(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
     """Merge ``batch`` into the curated table at ``table``: newest row per (crawl, url) wins.
 
-    Only the crawls present in the batch are rewritten (dynamic partition
-    overwrite); other crawls' files are not touched. The winner per (crawl,
+    Only the crawls present in the batch are rewritten (each crawl's
+    folder as a whole); other crawls' files are not touched. The winner per (crawl,
     url) is the greatest (timestamp, warc_filename, offset), so the result does
     not depend on how rows were split between table and batch, and merging the
     same batch again changes nothing. The merged crawls are staged to a
@@ -157,8 +157,9 @@ def merge_curated(spark: SparkSession, table: str, batch: DataFrame) -> DataFram
     sinks.null_empty(best, ["crawl", "tld", "lang"]).write.mode("overwrite") \
         .partitionBy("crawl", "tld", "lang").parquet(staging)
     merged = read_curated(spark, staging)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("crawl", "tld", "lang").parquet(table))
+    for row in crawls.where("crawl is not null").collect():  # a whole crawl at a time, so that no emptied folder stays
+        (merged.where(F.col("crawl") == row["crawl"]).drop("crawl").write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy("tld", "lang").parquet(f"{table}/crawl={row['crawl']}"))
     return read_curated(spark, table).join(crawls, "crawl", "left_semi").select(*schemas.CURATED_COLUMNS)
 
 

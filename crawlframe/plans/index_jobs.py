@@ -33,7 +33,8 @@ def offsets_stage(spark: SparkSession, root: str, *, fraction=0.02, cap=200_000,
                   mime_prefixes=list(mime_prefixes), statuses=list(statuses), https_only=https_only)
 
     def build(folder: str) -> None:
-        offsets = ix.filter_index(tables.load_index(spark, root), **params)
+        selection = ix.Selection([crawl], tlds, mime_prefixes, statuses, https_only)
+        offsets = ix.sampled_offsets(tables.load_index(spark, root), selection, fraction, cap, seed)
         sinks.write_partitioned(offsets, folder, ["tld"], spread_by=["warc_filename"],
                                 num_partitions=write_partitions)
 
@@ -65,7 +66,7 @@ def index_fraction_tiers(spark: SparkSession, root: str, tiers: dict[str, float]
                          seed: int = 42, write_partitions: int | None = None) -> DataFrame:
     """Nested hash-sample tiers of the eligible rows, each published as its own offsets table."""
     tiers = tiers or FRACTION_TIERS
-    eligible = ix.with_sample_hash(ix.select_index(tables.load_index(spark, root)), seed)
+    eligible = ix.with_sample_hash(tables.load_index(spark, root).where(ix.Selection().predicate()), seed)
     tagged = ix.fraction_tiers(eligible, tiers)
     offsets_cols = ix.OFFSET_COLUMNS
     projected = tagged.select("tier", *[
@@ -102,10 +103,9 @@ def index_selection_extended(spark: SparkSession, root: str,
                              mime_prefix="text/html", statuses=(200,), https_only=True,
                              min_content_length=1000, exclude_querystrings=False) -> DataFrame:
     """Index selection over several crawls with a minimum record length and an optional query filter."""
-    df = ix.select_index(tables.load_index(spark, root), crawls=list(crawls), tlds=tlds,
-                         mime_prefixes=[mime_prefix] if mime_prefix else [], statuses=statuses,
-                         https_only=https_only, min_content_length=min_content_length,
-                         exclude_querystrings=exclude_querystrings)
+    selection = ix.Selection(crawls, tlds, [mime_prefix] if mime_prefix else [], statuses, https_only,
+                             min_content_length, not exclude_querystrings)
+    df = tables.load_index(spark, root).where(selection.predicate())
     return ix.to_offsets(df)
 
 

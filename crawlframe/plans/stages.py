@@ -39,8 +39,8 @@ def mark_done(spark: SparkSession, folder: str) -> None:
 
 def input_key(root: str, table_names: list[str]) -> list:
     """Paths, sizes and times of the input tables a stage depends on."""
-    return [(tables.table_path(root, t), session.input_signature(tables.table_path(root, t)))
-            for t in table_names]
+    return [session.code_version(), *[(tables.table_path(root, t), session.input_signature(tables.table_path(root, t)))
+                                      for t in table_names]]
 
 
 def stage_dir(spark: SparkSession, name: str, key) -> str:

@@ -136,7 +136,8 @@ def lda_stage(spark: SparkSession, root: str, k: int = 50, max_iter: int = 20, s
         model = tp.fit_lda(vectors, k, max_iter, seed)
         model.write().overwrite().save(folder + "/model")
         sinks.write_table(tp.model_topics(model), folder + "/model_topics")
-        sinks.write_table(tp.mixtures(model, vectors, ["url", "domain", "tld", "crawl", "warc_filename", "offset"]),
+        keep = ["url", "domain", "tld", "crawl", "warc_filename", "offset", F.col("features_vec").alias("features")]
+        sinks.write_table(tp.mixtures(model, vectors, keep),
                           folder + "/doc_topics")
     finally:
         vectors.unpersist()

@@ -7,6 +7,7 @@ import json
 import os
 import tempfile
 import zipfile
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -59,20 +60,28 @@ def fingerprint(*parts) -> str:
 
 
 def input_signature(path: str) -> list:
-    """Size and modification time of every file under ``path`` (local paths only)."""
-    p = local_path(path)
-    out = []
-    if os.path.isdir(p):
-        for dirpath, _, files in os.walk(p):
-            for f in sorted(files):
-                st = os.stat(os.path.join(dirpath, f))
-                out.append((os.path.relpath(os.path.join(dirpath, f), p), st.st_size, int(st.st_mtime)))
-    elif os.path.exists(p):
-        st = os.stat(p)
-        out.append((os.path.basename(p), st.st_size, int(st.st_mtime)))
-    else:
-        out.append((path, None, None))
-    return sorted(out)
+    """Name, size and modification time of every file under ``path``, in any store that Spark reads."""
+    spark = SparkSession.getActiveSession()
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(target):
+        return [(path, None, None)]
+    found, files = [], fs.listFiles(target, True)
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
+@cache
+def code_version() -> str:
+    """Digest of this package's sources, so that a changed job never takes an older one's output."""
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(os.path.dirname(os.path.abspath(__file__)))):
+        for name in sorted(f for f in files if f.endswith(".py")):
+            with open(os.path.join(folder, name), "rb") as source:
+                digest.update(source.read())
+    return digest.hexdigest()
 
 
 def ship_package(spark: SparkSession) -> None:
