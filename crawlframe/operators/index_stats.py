@@ -14,6 +14,14 @@ from crawlframe.functions import urls
 from crawlframe.operators.index import latest_capture, mime_matches
 
 
+def tld_volume_by_subset(index: DataFrame) -> DataFrame:
+    """Captures and their bytes per crawl, top-level domain and subset; repeated index rows count once."""
+    captures = index.groupBy("warc_filename", "warc_record_offset").agg(
+        F.min(F.struct("crawl", "url_host_tld", "subset", "warc_record_length")).alias("c"))
+    return captures.groupBy("c.crawl", "c.url_host_tld", "c.subset").agg(
+        F.count(F.lit(1)).alias("captures"), F.sum("c.warc_record_length").alias("bytes"))
+
+
 def crawl_index_summary(index: DataFrame) -> DataFrame:
     """Rows, distinct URLs and domains, and HTML/HTTPS/200 shares per (crawl, subset)."""
     html = mime_matches("content_mime_detected", ["text/html"]).cast("double")
@@ -240,7 +248,7 @@ def approx_top_domains(index: DataFrame, k: int = 20) -> DataFrame:
 
 
 __all__ = [
-    "crawl_index_summary", "status_mix_by_crawl", "mime_type_mix", "index_language_mix",
+    "tld_volume_by_subset", "crawl_index_summary", "status_mix_by_crawl", "mime_type_mix", "index_language_mix",
     "top_tlds_by_volume", "top_domains_by_pages", "domain_dynamics_by_crawl",
     "new_and_lost_domains", "page_change_between_crawls", "canonical_url_groups", "url_parts",
     "url_canonical", "approx_distinct_hosts", "approx_record_length_quantiles",

@@ -141,6 +141,11 @@ def index_language_mix(spark: SparkSession, root: str) -> DataFrame:
     return st.index_language_mix(tables.load_index(spark, root))
 
 
+def index_tld_volume_by_subset(spark: SparkSession, root: str) -> DataFrame:
+    """Volume to fetch per crawl, top-level domain and subset."""
+    return st.tld_volume_by_subset(tables.load_index(spark, root))
+
+
 def top_tlds_by_volume(spark: SparkSession, root: str) -> DataFrame:
     return st.top_tlds_by_volume(tables.load_index(spark, root))
 
@@ -261,6 +266,11 @@ FROM (SELECT crawl, url_host_tld, nullif(lower(trim(split_part(content_languages
              count(*) AS n FROM url_index WHERE subset = 'warc' GROUP BY ALL)
 """
 
+INDEX_TLD_VOLUME_BY_SUBSET_SQL = """
+SELECT crawl, url_host_tld, subset, count(*) AS captures, sum(warc_record_length) AS bytes
+FROM (SELECT DISTINCT ON (warc_filename, warc_record_offset) * FROM url_index) GROUP BY ALL
+"""
+
 TOP_TLDS_BY_VOLUME_SQL = """
 SELECT crawl, position, tld, n FROM (
   SELECT crawl, url_host_tld AS tld, count(*) AS n,

@@ -14,6 +14,7 @@ SQL_CHECKED = [
     (index_jobs.index_selection_extended, index_jobs.INDEX_SELECTION_EXTENDED_SQL),
     (index_jobs.url_parts, index_jobs.URL_PARTS_SQL),
     (index_jobs.latest_capture_per_url, index_jobs.LATEST_CAPTURE_PER_URL_SQL),
+    (index_jobs.index_tld_volume_by_subset, index_jobs.INDEX_TLD_VOLUME_BY_SUBSET_SQL),
     (index_jobs.crawl_index_summary, index_jobs.CRAWL_INDEX_SUMMARY_SQL),
     (index_jobs.status_mix_by_crawl, index_jobs.STATUS_MIX_BY_CRAWL_SQL),
     (index_jobs.mime_type_mix, index_jobs.MIME_TYPE_MIX_SQL),
