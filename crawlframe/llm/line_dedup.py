@@ -4,6 +4,10 @@ Every three consecutive lines that hold a word form a window. Windows that occur
 more than once anywhere are found by their hash; all lines under an occurrence
 other than the first are removed, so overlapping windows merge into passages of
 any length. Only built-in DataFrame functions are used.
+
+Many texts have whole paragraphs on one line. Such lines are folded after a
+clause of some length, wherever it stands, so a passage folds alike in every text and
+is found inside longer lines too.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from pyspark.sql import functions as F
 from crawlframe.llm import corpus
 
 WINDOW = 3
+#: Where a line ends: after a line break, or after a clause of 30 or more characters. (The first test of a clause is the cheap one.)
+LINE_END = r"(?<=\n)|(?<=[.!?,;:] )(?<=[^.!?,;:\n]{30}[.!?,;:] )"
 
 
 def repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -22,9 +28,9 @@ def repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Occurrences are ordered by doc_id, the text's hash and position. Rows equal
     in doc_id and text count as one document.
     """
-    numbered = F.transform(F.split("text", "\n"), lambda x, i: F.struct(x.alias("line"), i.alias("at")))
+    numbered = F.transform(F.split("text", LINE_END), lambda x, i: F.struct(x.alias("line"), i.alias("at")))
     worded = F.transform(F.filter(numbered, lambda x: x["line"].rlike(r"[^\x20\x09-\x0D]")),
-                         lambda x: F.struct(F.xxhash64(F.trim(x["line"])).alias("hash"), x["at"].alias("at")))
+                         lambda x: F.struct(F.xxhash64(F.btrim(x["line"], F.lit(" \t\r\n"))).alias("hash"), x["at"].alias("at")))
     windows = corpus.let(worded, lambda w: F.when(
         F.size(w) >= window,
         F.transform(F.sequence(F.lit(0), F.size(w) - window), lambda i: F.struct(
@@ -41,13 +47,13 @@ def repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def without_lines(lines: Column, covered: Column) -> Column:
-    """The lines between the covered ones, joined again. ``covered`` is sorted."""
+    """The text of the lines between the covered ones. ``covered`` is sorted."""
     stops = F.concat(F.array(F.lit(-1)), covered, F.array(F.size(lines)))
     kept = corpus.let(F.struct(lines.alias("lines"), stops.alias("stops")), lambda v: F.flatten(F.transform(
         F.sequence(F.lit(0), F.size(v["stops"]) - 2),
         lambda i: F.slice(v["lines"], F.get(v["stops"], i) + 2,
                           F.get(v["stops"], i + 1) - F.get(v["stops"], i) - 1))))
-    return F.array_join(kept, "\n")
+    return F.array_join(kept, "")
 
 
 def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -55,7 +61,7 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     The first occurrence of a passage stays. Blank lines neither break nor form
     windows; those inside a removed passage go with it. Lines are compared without
-    the spaces around them. Texts with fewer than ``window`` lines that hold a word,
+    the white space around them, and long ones are folded at clauses. Texts with fewer than ``window`` lines that hold a word,
     empty texts and null texts stay as they are. A document may lose all its
     lines; its text is then empty. Columns named ``n_lines`` or ``n_removed`` are replaced.
     """
@@ -64,7 +70,7 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     d = docs.withColumn("_text_hash", F.xxhash64("text")).alias("d")
     joined = d.join(covered, F.col("d.doc_id").eqNullSafe(F.col("r.doc_id"))
                     & (F.col("d._text_hash") == F.col("r.text_hash")), "left")
-    lines = F.split("d.text", "\n")
+    lines = F.split("d.text", LINE_END)
     gone = F.col("r.covered")
     text = F.when(gone.isNull(), F.col("d.text")).otherwise(without_lines(lines, gone))
     return joined.select(
