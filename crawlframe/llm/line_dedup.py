@@ -31,13 +31,13 @@ def repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     numbered = F.transform(F.split("text", LINE_END), lambda x, i: F.struct(x.alias("line"), i.alias("at")))
     worded = F.transform(F.filter(numbered, lambda x: x["line"].rlike(r"[^\x20\x09-\x0D]")),
                          lambda x: F.struct(F.xxhash64(F.btrim(x["line"], F.lit(" \t\r\n"))).alias("hash"), x["at"].alias("at")))
-    windows = corpus.let(worded, lambda w: F.when(
-        F.size(w) >= window,
-        F.transform(F.sequence(F.lit(0), F.size(w) - window), lambda i: F.struct(
-            F.xxhash64(*[F.get(w, i + k)["hash"] for k in range(window)]).alias("hash"),
-            F.get(w, i)["at"].alias("first"), F.get(w, i + window - 1)["at"].alias("last")))))
-    found = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(windows).alias("w"))
-             .select("doc_id", "text_hash", "w.*"))
+    # texts are split once; what later steps read again is short
+    hashed = corpus.saved(docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), worded.alias("w"))
+                          .where(F.size("w") >= window).select("doc_id", "text_hash", "w.hash", "w.at"))
+    windows = F.transform(F.sequence(F.lit(0), F.size("at") - window), lambda i: F.struct(
+        F.xxhash64(*[F.get("hash", i + k) for k in range(window)]).alias("hash"),
+        F.get("at", i).alias("first"), F.get("at", i + window - 1).alias("last")))
+    found = hashed.select("doc_id", "text_hash", F.explode(windows).alias("w")).select("doc_id", "text_hash", "w.*")
     place = F.struct("doc_id", "text_hash", "first")
     firsts = (found.groupBy("hash").agg(F.min(place).alias("kept"), F.max(place).alias("latest"))
               .where(F.col("kept") != F.col("latest")).select("hash", "kept"))
@@ -57,7 +57,8 @@ def without_lines(lines: Column, covered: Column) -> Column:
 
 
 def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``docs`` with repeated passages cut from ``text``, and ``n_lines``, ``n_removed``.
+    """``docs`` with repeated passages cut from ``text``, with ``n_lines`` (line breaks and one) and
+    ``n_removed`` (folded lines cut).
 
     The first occurrence of a passage stays. Blank lines neither break nor form
     windows; those inside a removed passage go with it. Lines are compared without
@@ -75,7 +76,7 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     text = F.when(gone.isNull(), F.col("d.text")).otherwise(without_lines(lines, gone))
     return joined.select(
         *[text.alias("text") if c == "text" else F.col(f"d.`{c}`") for c in docs.columns],
-        F.when(F.col("d.text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
+        F.when(F.col("d.text").isNull(), 0).otherwise(F.size(F.split("d.text", "\n"))).cast("long").alias("n_lines"),
         F.when(gone.isNull(), 0).otherwise(F.size(gone)).cast("long").alias("n_removed"))
 
 
