@@ -1,17 +1,16 @@
 """Text features of curated pages: tokens, stop-word removal, vocabulary, counts and TF-IDF.
 
 Tokenising, filtering and counting are native array and aggregate
-expressions. The vocabulary is bounded by ``vocab_size``, so it is the only
-table that is broadcast; document identity is a ``doc_id`` fixed when the
+expressions or MLlib's vectorisers, one document at a time. The vocabulary
+is bounded by ``vocab_size``; document identity is a ``doc_id`` fixed when the
 documents are staged, so repeated curated rows stay separate documents.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 
 def tokens(text: Column | str) -> Column:
@@ -25,10 +24,8 @@ def tokens(text: Column | str) -> Column:
 def remove_stop_words(tok: Column | str, stop_words: list[str]) -> Column:
     """Tokens not equal, ignoring case, to a stop word; order and repeats kept."""
     c = F.col(tok) if isinstance(tok, str) else tok
-    stops = F.array(*[F.lit(w.lower()) for w in sorted(set(stop_words))]) if stop_words else None
-    if stops is None:
-        return c
-    return F.filter(c, lambda t: ~F.array_contains(stops, F.lower(t)))
+    stops = sorted({w.lower() for w in stop_words})
+    return F.filter(c, lambda t: ~F.lower(t).isin(stops)) if stops else c
 
 
 def term_stats(docs: DataFrame, doc_col: str = "doc_id", tok_col: str = "filtered") -> DataFrame:
@@ -41,110 +38,41 @@ def fit_vocabulary(doc_terms: DataFrame, min_df: int = 5, vocab_size: int = 50_0
     """Terms in at least ``min_df`` documents, the ``vocab_size`` most frequent by total count.
 
     Ties are broken by term (byte order). The cut is placed with a small
-    histogram of counts, so only the terms tied at the cut are sorted, and the
+    histogram of count sizes, so rarer terms are never sorted, and the
     final numbering runs over at most ``vocab_size`` rows.
     """
     terms = (doc_terms.groupBy("term")
              .agg(F.sum("tf").cast("long").alias("count"), F.count(F.lit(1)).cast("long").alias("doc_freq"))
-             .where(F.col("doc_freq") >= min_df)).persist()
-    hist = terms.groupBy("count").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("count")).collect()
-    kept, cut, need = 0, None, 0
-    for r in hist:
-        if kept + r["n"] >= vocab_size:
-            cut, need = r["count"], vocab_size - kept
-            break
+             .where(F.col("doc_freq") >= min_df))
+    # a count's slot is its bit length: at most 64 slots, however many terms there are
+    slot = F.length(F.bin("count"))
+    kept, cut = 0, 0
+    for r in terms.groupBy(slot.alias("slot")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("slot")).collect():
         kept += r["n"]
-    if cut is None:
-        chosen = terms
-    else:
-        above = terms.where(F.col("count") > cut)
-        edge = terms.where(F.col("count") == cut).orderBy(F.col("term").cast("binary")).limit(need)
-        chosen = above.unionByName(edge)
+        if kept >= vocab_size:
+            cut = r["slot"]
+            break
+    chosen = terms.where(slot >= cut).orderBy(F.desc("count"), F.col("term").cast("binary")).limit(vocab_size)
     w = Window.orderBy(F.desc("count"), F.col("term").cast("binary"))
     return chosen.select((F.row_number().over(w) - 1).cast("int").alias("term_id"), "term", "count", "doc_freq")
 
 
-def term_counts(doc_terms: DataFrame, vocab: DataFrame) -> DataFrame:
-    """(document, term_id, tf as double) for vocabulary terms; the vocabulary is broadcast."""
-    return (doc_terms.join(F.broadcast(vocab.select("term", "term_id")), "term")
-            .select("doc_id", "term_id", F.col("tf").cast("double").alias("tf")))
+def sparse_entries(docs: DataFrame, vector: str, index: str, value: str) -> DataFrame:
+    """One row per stored entry of each row's sparse ``vector``, next to the other columns."""
+    v = F.unwrap_udt(vector)
+    return (docs.withColumn("_entry", F.explode(F.arrays_zip(v["indices"].alias("at"), v["values"].alias("value"))))
+            .select(*[c for c in docs.columns if c != vector],
+                    F.col("_entry.at").alias(index), F.col("_entry.value").alias(value)))
 
 
-def feature_maps(docs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Per document a ``map<int,double>`` of term_id -> count (empty when no vocabulary term)."""
-    maps = counts.groupBy("doc_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("term_id", "tf"))).alias("features"))
-    empty = F.create_map().cast("map<int,double>")
-    return (docs.join(maps, "doc_id", "left")
-            .withColumn("features", F.coalesce(F.col("features"), empty)))
+def hashed_features(docs: DataFrame, num_buckets: int = 1 << 18, tok_col: str = "filtered") -> DataFrame:
+    """``docs`` with ``tfidf``: a sparse vector of hashed terms weighted by ``ln((N + 1) / (df + 1))``."""
+    counted = HashingTF(inputCol=tok_col, outputCol="_tf", numFeatures=num_buckets).transform(docs)
+    if docs.isEmpty():
+        return counted.withColumnRenamed("_tf", "tfidf")
+    return IDF(inputCol="_tf", outputCol="tfidf").fit(counted).transform(counted).drop("_tf")
 
 
 def idf(n_docs: int, doc_freq: Column) -> Column:
     """Smoothed inverse document frequency ``ln((N + 1) / (df + 1))``."""
     return F.log(F.lit(float(n_docs + 1)) / (doc_freq + F.lit(1.0)))
-
-
-# --- Hashed features -------------------------------------------------------------
-
-def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Standard MurmurHash3 x86 32-bit, as a signed integer.
-
-    Spark's SQL ``hash`` mixes trailing bytes differently, so its values do not
-    match this standard function for lengths that are not multiples of four.
-    """
-    c1, c2 = 0xCC9E2D51, 0x1B873593
-    h = seed & 0xFFFFFFFF
-    n = len(data)
-    nblocks = n // 4
-    for i in range(nblocks):
-        k = int.from_bytes(data[4 * i: 4 * i + 4], "little")
-        k = (k * c1) & 0xFFFFFFFF
-        k = ((k << 15) | (k >> 17)) & 0xFFFFFFFF
-        k = (k * c2) & 0xFFFFFFFF
-        h ^= k
-        h = ((h << 13) | (h >> 19)) & 0xFFFFFFFF
-        h = (h * 5 + 0xE6546B64) & 0xFFFFFFFF
-    tail = data[4 * nblocks:]
-    k = 0
-    if len(tail) >= 3:
-        k ^= tail[2] << 16
-    if len(tail) >= 2:
-        k ^= tail[1] << 8
-    if tail:
-        k ^= tail[0]
-        k = (k * c1) & 0xFFFFFFFF
-        k = ((k << 15) | (k >> 17)) & 0xFFFFFFFF
-        k = (k * c2) & 0xFFFFFFFF
-        h ^= k
-    h ^= n
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & 0xFFFFFFFF
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & 0xFFFFFFFF
-    h ^= h >> 16
-    return h - (1 << 32) if h >= (1 << 31) else h
-
-
-def hash_bucket_udf(num_buckets: int, seed: int = 42):
-    """Arrow-batched UDF: term -> non-negative MurmurHash3 bucket."""
-
-    @pandas_udf("int")
-    def bucket(terms: pd.Series) -> pd.Series:
-        return terms.map(lambda t: murmur3_32(t.encode("utf-8"), seed) % num_buckets).astype("int32")
-
-    return bucket
-
-
-def hashed_term_counts(doc_terms: DataFrame, num_buckets: int = 1 << 18, seed: int = 42) -> DataFrame:
-    """(document, bucket, tf): terms hashed once per distinct term, then summed per bucket."""
-    from crawlframe.session import ship_package
-
-    ship_package(doc_terms.sparkSession)
-    distinct_terms = doc_terms.select("term").distinct()
-    buckets = distinct_terms.withColumn("bucket", hash_bucket_udf(num_buckets, seed)("term"))
-    return (doc_terms.join(buckets, "term")
-            .groupBy("doc_id", "bucket").agg(F.sum("tf").cast("double").alias("tf")))
-
-
-__all__ = ["tokens", "remove_stop_words", "term_stats", "fit_vocabulary", "term_counts", "feature_maps",
-           "idf", "murmur3_32", "hashed_term_counts"]

@@ -74,17 +74,19 @@ def vocabulary(spark: SparkSession, root: str) -> DataFrame:
     return vocabulary_stage(spark, root)
 
 
-def _counts(spark: SparkSession, root: str) -> DataFrame:
-    return fx.term_counts(doc_terms(spark, root), vocabulary_stage(spark, root))
+def _vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Documents with ``features_vec``, their counts over the vocabulary; no rows without a vocabulary."""
+    terms = [r["term"] for r in vocabulary_stage(spark, root).orderBy("term_id").collect()]
+    docs = documents_stage(spark, root).drop("tokens")
+    return tp.vectorize(docs if terms else docs.limit(0), terms or [""]).drop("filtered")
 
 
-def _with_keys(spark: SparkSession, root: str, df: DataFrame, cols: list[str]) -> DataFrame:
-    docs = documents_stage(spark, root).select("doc_id", "url", "warc_filename", "offset")
-    return df.join(docs, "doc_id").select("url", "warc_filename", "offset", *cols)
+def _counts(spark: SparkSession, root: str) -> DataFrame:
+    return fx.sparse_entries(_vectors(spark, root), "features_vec", "term_id", "tf")
 
 
 def term_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _with_keys(spark, root, _counts(spark, root), ["term_id", "tf"])
+    return _counts(spark, root).select("url", "warc_filename", "offset", "term_id", "tf")
 
 
 def features_stage(spark: SparkSession, root: str) -> DataFrame:
@@ -92,8 +94,14 @@ def features_stage(spark: SparkSession, root: str) -> DataFrame:
     key = [stages.input_key(root, _KEY_TABLES)]
 
     def build(folder: str) -> None:
-        docs = documents_stage(spark, root).select("doc_id", "url", "domain", "tld", "crawl")
-        maps = fx.feature_maps(docs, _counts(spark, root))
+        terms = [r["term"] for r in vocabulary_stage(spark, root).orderBy("term_id").collect()]
+        docs = documents_stage(spark, root)
+        keep = ["doc_id", "url", "domain", "tld", "crawl"]
+        if terms:
+            v = F.unwrap_udt("features_vec")
+            maps = tp.vectorize(docs, terms).select(*keep, F.map_from_arrays(v["indices"], v["values"]).alias("features"))
+        else:
+            maps = docs.select(*keep, F.create_map().cast("map<int,double>").alias("features"))
         sinks.write_table(maps, folder)
 
     return stages.cached_stage(spark, "features", key, build, lambda f: spark.read.parquet(f))
@@ -107,19 +115,15 @@ def tfidf_vectors(spark: SparkSession, root: str) -> DataFrame:
     """TF-IDF over the vocabulary with ``idf = ln((N + 1) / (df + 1))``."""
     n_docs = documents_stage(spark, root).count()
     vocab = F.broadcast(vocabulary_stage(spark, root).select("term_id", "doc_freq"))
-    scored = (_counts(spark, root).join(vocab, "term_id")
-              .select("doc_id", "term_id", (F.col("tf") * fx.idf(n_docs, F.col("doc_freq"))).alias("tfidf")))
-    return _with_keys(spark, root, scored, ["term_id", "tfidf"])
+    return (_counts(spark, root).join(vocab, "term_id")
+            .select("url", "warc_filename", "offset", "term_id",
+                    (F.col("tf") * fx.idf(n_docs, F.col("doc_freq"))).alias("tfidf")))
 
 
-def hashed_tfidf(spark: SparkSession, root: str, num_buckets: int = 1 << 18, seed: int = 42) -> DataFrame:
+def hashed_tfidf(spark: SparkSession, root: str, num_buckets: int = 1 << 18) -> DataFrame:
     """TF-IDF over MurmurHash3 buckets of terms; no vocabulary needed."""
-    n_docs = documents_stage(spark, root).count()
-    counts = fx.hashed_term_counts(doc_terms(spark, root), num_buckets, seed).persist()
-    df = counts.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
-    scored = (counts.join(df, "bucket")
-              .select("doc_id", "bucket", (F.col("tf") * fx.idf(n_docs, F.col("df"))).alias("tfidf")))
-    return _with_keys(spark, root, scored, ["bucket", "tfidf"])
+    docs = documents_stage(spark, root).select("url", "warc_filename", "offset", "filtered")
+    return fx.sparse_entries(fx.hashed_features(docs, num_buckets).drop("filtered"), "tfidf", "bucket", "tfidf")
 
 
 # --- Topics ----------------------------------------------------------------------------

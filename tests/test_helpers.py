@@ -4,7 +4,6 @@ import gzip
 import hashlib
 
 from crawlframe.functions import boilerplate, html, warc
-from crawlframe.operators.features import murmur3_32
 
 
 def _record(http: bytes, wtype: str = "response", uri: str = "https://a.example.edu/x") -> bytes:
@@ -89,10 +88,3 @@ def test_boilerplate_keeps_prose_and_drops_navigation():
 
 def test_sha1_example():
     assert hashlib.sha1(b"abc").hexdigest() == "a9993e364706816aba3e25717850c26c9cd0d89d"
-
-
-def test_murmur3_reference_values():
-    # Published MurmurHash3 x86_32 test vectors (seed 0), as signed integers.
-    assert murmur3_32(b"", 0) == 0
-    assert murmur3_32(b"hello", 0) == 613153351
-    assert murmur3_32(b"The quick brown fox jumps over the lazy dog", 0x9747B28C) == 0x2FA826CD
