@@ -48,16 +48,19 @@ def _initial_class(text: str, link_chars: int, in_select: bool, stop: frozenset,
     return "bad"
 
 
-def _neighbour(classes: list[str], i: int, step: int, ignore_neargood: bool) -> str:
-    j = i + step
-    while 0 <= j < len(classes):
-        c = classes[j]
-        if c in ("good", "bad"):
-            return c
-        if c == "neargood" and not ignore_neargood:
-            return c
-        j += step
-    return "bad"
+def _last_seen(classes: list[str], wanted: tuple[str, ...]) -> list[str]:
+    """For each block, the class of the nearest earlier block of a ``wanted`` class; 'bad' where there is none."""
+    seen, last = [], "bad"
+    for c in classes:
+        seen.append(last)
+        if c in wanted:
+            last = c
+    return seen
+
+
+def _around(classes: list[str], *wanted: str) -> list[tuple[str, str]]:
+    """The nearest ``wanted`` classes before and after each block."""
+    return list(zip(_last_seen(classes, wanted), _last_seen(classes[::-1], wanted)[::-1]))
 
 
 def classify(blocks: list[tuple[str, int, bool, bool]], stop: frozenset,
@@ -82,30 +85,18 @@ def classify(blocks: list[tuple[str, int, bool, bool]], stop: frozenset,
         if blocks[i][2] and cls[i] == "short" and good_follows(i):
             cls[i] = "neargood"
 
-    # Short blocks follow their nearest good/bad neighbours.
-    base = list(cls)
-    for i in range(n):
-        if base[i] != "short":
-            continue
-        prev_c = _neighbour(base, i, -1, True)
-        next_c = _neighbour(base, i, 1, True)
-        if prev_c == next_c:
-            cls[i] = prev_c
-        elif (prev_c == "bad" and _neighbour(base, i, -1, False) == "neargood") or (
-            next_c == "bad" and _neighbour(base, i, 1, False) == "neargood"
-        ):
-            cls[i] = "good"
-        else:
-            cls[i] = "bad"
+    # Short blocks follow their nearest good and bad neighbours. Where these
+    # differ, a near-good block closer by on the bad side decides for good.
+    clear, any_kind = _around(cls, "good", "bad"), _around(cls, "good", "bad", "neargood")
+    for i, sides in enumerate(clear):
+        if cls[i] == "short":
+            near = any(side == "bad" and first == "neargood" for side, first in zip(sides, any_kind[i]))
+            cls[i] = sides[0] if sides[0] == sides[1] else "good" if near else "bad"
 
     # Near-good blocks are kept unless both neighbours are bad.
-    base = list(cls)
-    for i in range(n):
-        if base[i] != "neargood":
-            continue
-        prev_c = _neighbour(base, i, -1, True)
-        next_c = _neighbour(base, i, 1, True)
-        cls[i] = "bad" if prev_c == "bad" and next_c == "bad" else "good"
+    for i, sides in enumerate(_around(cls, "good", "bad")):
+        if cls[i] == "neargood":
+            cls[i] = "good" if "good" in sides else "bad"
 
     # Headings that were not bad on their own are restored before good content.
     for i in range(n):

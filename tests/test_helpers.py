@@ -88,3 +88,22 @@ def test_boilerplate_keeps_prose_and_drops_navigation():
 
 def test_sha1_example():
     assert hashlib.sha1(b"abc").hexdigest() == "a9993e364706816aba3e25717850c26c9cd0d89d"
+
+
+def test_many_short_blocks_are_classed_in_linear_time():
+    import time
+
+    prose = "the cat and the dog sat on the mat and the bird was in the tree " * 4
+    blocks = [(prose, 0, False, False)] + [("short line", 0, False, False)] * 50_000 + [(prose, 0, False, False)]
+    start = time.process_time()
+    assert all(boilerplate.classify(blocks, frozenset(["the", "and", "on", "in", "was"])))
+    assert time.process_time() - start < 1
+
+
+def test_short_blocks_between_good_and_bad():
+    stop = frozenset(["the"])
+    good, near, bad, short = ("the cat " * 30, 0, False, False), ("the cat " * 10, 0, False, False), ("menu", 4, False, False), ("x", 0, False, False)
+    assert boilerplate.classify([good, short, bad], stop) == [True, False, False]
+    assert boilerplate.classify([good, short, near, bad], stop) == [True, True, True, False]
+    assert boilerplate.classify([short, good], stop) == [False, True]
+    assert boilerplate.classify([bad, near, bad], stop) == [False, False, False]
