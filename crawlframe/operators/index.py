@@ -138,7 +138,8 @@ def hash_cap(df: DataFrame, n) -> DataFrame:
 def to_offsets(df: DataFrame) -> DataFrame:
     """Index rows as pointers; the capture time is ``fetch_time``, or ``timestamp`` in indexes that call it so."""
     time = "fetch_time" if "fetch_time" in df.columns else "timestamp"
-    named = {"domain": F.col("url_host_registered_domain"), "tld": F.col("url_host_tld"), "timestamp": utc_compact(time)}
+    compact = F.col(time) if df.schema[time].dataType.typeName() == "string" else utc_compact(time)
+    named = {"domain": F.col("url_host_registered_domain"), "tld": F.col("url_host_tld"), "timestamp": compact}
     return df.select(*[named.get(c, F.col(c)).alias(c) for c in OFFSET_COLUMNS])
 
 

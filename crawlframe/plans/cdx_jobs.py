@@ -53,6 +53,22 @@ def cdx_validate(spark: SparkSession, root: str) -> DataFrame:
     return validated_stage(spark, root)
 
 
+def index_from_cdx(spark: SparkSession, root: str) -> DataFrame:
+    """A URL index made from CDX results, for crawls whose own index cannot be read.
+
+    The default selection runs on it, and its pointers are written partitioned by TLD
+    to ``offsets`` beside the table.
+    """
+
+    def build(folder: str) -> None:
+        cdx.index_rows(tables.load_cdx_lines(spark, root)).write.mode("overwrite").parquet(f"{folder}/index")
+        offsets = ix.sampled_offsets(spark.read.parquet(f"{folder}/index"), ix.Selection())
+        sinks.write_partitioned(offsets, f"{folder}/offsets", ["tld"], spread_by=["warc_filename"])
+
+    return stages.cached_stage(spark, "index_from_cdx", stages.input_key(root, ["cdx_lines"]), build,
+                               lambda folder: spark.read.parquet(f"{folder}/index"))
+
+
 def cdx_offset_tiers(spark: SparkSession, root: str, crawl: str = "CRAWL-2024-33",
                      tiers: dict[str, int] | None = None, seed: int = 42,
                      write_partitions: int = 64) -> DataFrame:

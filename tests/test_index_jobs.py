@@ -158,3 +158,24 @@ def test_archive_contiguity_matches_ordered_check(spark, data_dir, folder):
     assert rows_of(got) == rows_of(want)
     counts = archive_jobs.archive_file_stats(spark, root).agg(F.sum("n_records")).collect()[0][0]
     assert counts == duck(root).execute("SELECT count(*) FROM warc_records").fetchone()[0]
+
+
+def test_index_rows_from_cdx_lines(spark):
+    import json
+
+    from crawlframe.operators import cdx
+    from crawlframe.operators import index as ix
+
+    # Made-up CDX records.
+    base = {"filename": "f.warc.gz", "offset": "12", "length": "34", "timestamp": "20240801000000"}
+    records = [{"url": "https://Lab.a.edu./x", "status": "200", "urlkey": "edu,a,lab)/x", "mime-detected": "text/html"},
+               {"url": "http://10.0.0.1/", "status": "-"}, {"url": "http://localhost/", "status": "2000", "mime-detected": None},
+               {"url": "http://[::1]/"}]
+    lines = [("cdx/CRAWL-2024-33/edu/0.jsonl", i, json.dumps(base | r)) for i, r in enumerate(records)] + [("cdx/C/x", 9, "{")]
+    index = cdx.index_rows(spark.createDataFrame(lines, "source_file string, line_no long, line string"))
+    got = {r.url: (r.url_surtkey, r.url_host_registered_domain, r.url_host_tld, r.fetch_status, r.content_mime_detected)
+           for r in index.collect()}
+    nothing = (None,) * 5
+    assert got == {records[0]["url"]: ("edu,a,lab)/x", "a.edu", "edu", 200, "text/html"), **{r["url"]: nothing for r in records[1:]}}
+    (pointer,) = ix.to_offsets(index.where("fetch_status = 200")).collect()
+    assert (pointer.timestamp, pointer.domain, pointer.crawl) == ("20240801000000", "a.edu", "CRAWL-2024-33")
