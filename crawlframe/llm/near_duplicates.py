@@ -8,9 +8,11 @@ a signature in which a sample agrees with the probability of the similarity.
 Documents that agree on all samples of a band are compared exactly, and the
 connected components of the confirmed links are the classes.
 
-No group is ever expanded into pairs. The members of a band's bucket are sorted,
-and each is compared with the first member and with its neighbour; every band
-sorts anew, so members of large groups meet many others.
+In a small bucket every two documents are compared. In a large one each is compared
+with the first, which joins most groups of copies. Documents of one template can be
+slightly too different for that and still have a near duplicate among them, so the
+documents of large buckets that are not yet in one class are split by many further
+samples, in several orders, until the parts are small; there, too, every two are compared.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe.llm import corpus, tokens
@@ -28,6 +30,12 @@ from crawlframe.llm.decontamination import shingle_hashes
 WIDTH = 5
 BANDS, ROWS = 16, 4
 SIMILARITY = 0.8
+#: Up to so many documents are compared each with each.
+PART = 16
+#: Further samples of documents in large buckets, how many of them split one order, and how far apart orders start.
+SPLITS, DEPTH, STRIDE = 256, 64, 4
+#: Sorted rows that are split together.
+BLOCK = 4096
 #: Document frequencies are kept in this many slots, each shared by the words that hash to it.
 SLOTS = 1 << 18
 _DRAWS = 16
@@ -115,31 +123,90 @@ def _sign(batches: Iterator[pa.RecordBatch], weights, sampler: Sampler):
                                          ["doc", "copy", "bands"])
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]):
-    """Pair every row of a sorted partition with the one before it in the same bucket."""
-    last_bucket = last_doc = None
+def shared_buckets(signed: DataFrame) -> DataFrame:
+    """``bucket, doc`` of all buckets with two or more documents, with the bucket's size ``n`` and ``first`` document."""
+    members = signed.select("doc", F.explode("bands").alias("bucket"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc").alias("first")).where("n > 1")
+    return members.join(sizes, "bucket")
+
+
+def _every_two(docs: str) -> Column:
+    """All pairs ``a`` < ``b`` of a sorted array."""
+    return F.flatten(F.transform(docs, lambda a, i: F.transform(
+        F.slice(docs, i + 2, F.size(docs)), lambda b: F.struct(a.alias("a"), b.alias("b")))))
+
+
+def candidate_links(shared: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b``: all of every small bucket, and those with the first document of every large one."""
+    small = shared.where(F.col("n") <= PART).groupBy("bucket").agg(F.sort_array(F.collect_list("doc")).alias("docs"))
+    large = shared.where((F.col("n") > PART) & (F.col("first") < F.col("doc")))
+    return small.select(F.inline(_every_two("docs"))).union(large.select("first", "doc")).distinct()
+
+
+def _orders(batches: Iterator[pa.RecordBatch], weights, sampler: Sampler):
+    """A row for every order of a document's further samples, each shortened to two bytes."""
+    table = weights.value
+    starts = np.arange(0, SPLITS, STRIDE)
+    places = (starts[:, None] + np.arange(DEPTH)) % SPLITS
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        bucket, doc = batch.column("bucket").to_numpy(), batch.column("doc").to_numpy()
-        before = np.append(bucket[0] if last_bucket is None else last_bucket, bucket[:-1])
-        other = np.append(doc[0] if last_doc is None else last_doc, doc[:-1])
-        last_bucket, last_doc = bucket[-1], doc[-1]
-        same = (before == bucket) & (other != doc)
-        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(doc, other)[same]), pa.array(np.maximum(doc, other)[same])],
-                                         ["a", "b"])
-
-
-def candidate_links(signed: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of documents that share a bucket: at most two for each document and band."""
-    members = signed.select("doc", F.posexplode("bands").alias("band", "bucket"),
-                            F.col("bands")).select("doc", "bucket", F.element_at("bands", F.pmod(F.col("band") + 1, F.lit(BANDS)) + 1).alias("next"))
-    firsts = members.groupBy("bucket").agg(F.min("doc").alias("a"), F.max("doc").alias("last")).where("a < last")
-    shared = corpus.saved(members.join(firsts, "bucket"))
-    parts = int(signed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid = shared.select("bucket", "next", "doc").repartitionByRange(parts, "bucket", "next", "doc")
-    near = laid.sortWithinPartitions("bucket", "next", "doc").select("bucket", "doc").mapInArrow(_neighbours, "a long, b long")
-    return shared.where("a < doc").select("a", F.col("doc").alias("b")).union(near).distinct()
+        docs = batch.column("doc").to_pylist()
+        for row, hashes, edges in tokens.spans(batch.column("text"), tokens.SPACED):
+            for i in range(len(edges) - 1):
+                found = sampler.samples(*weighted_shingles(hashes[edges[i]:edges[i + 1]], table))
+                keys = (found >> np.uint64(48)).astype(">u2")[places]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(starts), docs[row + i])), pa.array(starts, pa.int32()),
+                     pa.array([k.tobytes() for k in keys], pa.binary())], ["doc", "start", "key"])
+
+
+def small_parts(keys: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Split sorted rows by one column after the other until at most ``PART`` rows are left together."""
+    todo = [(0, len(keys), 0)]
+    while todo:
+        low, high, depth = todo.pop()
+        if high - low <= PART:
+            if high - low > 1:
+                yield low, high
+        elif depth == keys.shape[1]:  # alike in all samples: overlapping parts link them
+            yield from ((at, min(high, at + PART)) for at in range(low, high - 1, PART - 1))
+        else:
+            column = keys[low:high, depth]
+            cuts = [low, *(np.flatnonzero(column[1:] != column[:-1]) + low + 1).tolist(), high]
+            todo += [(x, y, depth + 1) for x, y in zip(cuts, cuts[1:]) if y - x > 1]
+
+
+def _part_pairs(rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by("at")
+    docs, start = rows.column("doc").to_numpy(), rows.column("start").to_numpy()
+    keys = np.frombuffer(b"".join(rows.column("key").to_pylist()), ">u2").reshape(len(docs), DEPTH)
+    pairs = [np.zeros((0, 2), np.int64)]
+    for low, high in small_parts(np.column_stack([start, keys])):
+        x, y = np.triu_indices(high - low, 1)
+        pairs.append(np.sort(np.stack([docs[low + x], docs[low + y]], 1), 1))
+    found = np.unique(np.concatenate(pairs), axis=0)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+
+def split_links(texts: DataFrame, weights) -> DataFrame:
+    """Pairs ``a`` < ``b`` of the documents (doc, text) that stay together until few are left.
+
+    All rows are sorted and numbered, and blocks of equal length overlap by a part, so
+    large groups are spread over tasks and no part is cut.
+    """
+    sampler = Sampler(SPLITS, seed=12)
+    parts = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = texts.select("doc", "text").mapInArrow(lambda b: _orders(b, weights, sampler), "doc long, start int, key binary")
+    laid = corpus.saved(rows.repartitionByRange(parts, "start", "key", "doc").sortWithinPartitions("start", "key", "doc")
+                        .withColumn("place", F.monotonically_increasing_id()))
+    task = F.shiftright("place", 33)
+    sizes = dict(laid.groupBy(task.cast("int")).count().collect())
+    before = np.cumsum([0] + [sizes.get(i, 0) for i in range(max(sizes, default=0))]).tolist()
+    at = F.get(F.lit(before), task.cast("int")) + F.col("place").bitwiseAND((1 << 33) - 1)
+    numbered = laid.select("doc", "start", "key", at.cast("long").alias("at"))
+    block = F.floor(F.col("at") / BLOCK)
+    blocks = F.when(F.col("at") % BLOCK < PART, F.array(block, block - 1)).otherwise(F.array(block))
+    return (numbered.withColumn("block", F.explode(blocks)).groupBy("block")
+            .applyInArrow(_part_pairs, "a long, b long").distinct())
 
 
 def _compare(batches: Iterator[pa.RecordBatch], weights, similarity: float):
@@ -196,14 +263,27 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         F.col("doc_id").cast("long").alias("doc"), F.md5("text").alias("copy"), "text")
     signed = corpus.saved(texts.mapInArrow(lambda b: _sign(b, weights, sampler), "doc long, copy string, bands array<long>"))
     distinct = signed.groupBy("copy").agg(F.min_by("bands", "doc").alias("bands"), F.min("doc").alias("doc"))
-    links = candidate_links(distinct)
-    links = corpus.saved(links)
-    ends = links.select(F.col("a").alias("doc")).union(links.select(F.col("b").alias("doc"))).distinct()
-    compared = corpus.saved(texts.select("doc", "text").join(ends, "doc", "left_semi").dropDuplicates(["doc"]))
-    pairs = (links.join(compared.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b")
-             .join(compared.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a")
-             .select("a", "b", "text_a", "text_b"))
-    roots = components(pairs.mapInArrow(lambda b: _compare(b, weights, similarity), "a long, b long"))
+    shared = corpus.saved(shared_buckets(distinct))
+    compared = corpus.saved(texts.select("doc", "text").join(shared.select("doc").distinct(), "doc", "left_semi")
+                            .dropDuplicates(["doc"]))
+
+    def confirmed(links: DataFrame) -> DataFrame:
+        pairs = (links.join(compared.select(F.col("doc").alias("b"), F.col("text").alias("text_b")), "b")
+                 .join(compared.select(F.col("doc").alias("a"), F.col("text").alias("text_a")), "a")
+                 .select("a", "b", "text_a", "text_b"))
+        return corpus.saved(pairs.mapInArrow(lambda b: _compare(b, weights, similarity), "a long, b long"))
+
+    links = confirmed(candidate_links(shared))
+    roots = components(links)
+    large = shared.where(F.col("n") > PART).join(roots, "doc", "left").withColumn("root", F.coalesce("root", "doc"))
+    apart = large.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    open_docs = corpus.saved(large.join(apart, "bucket").select("doc", "root").distinct())
+    if not open_docs.isEmpty():
+        further = split_links(compared.join(open_docs, "doc", "left_semi"), weights)
+        further = (further.join(open_docs.select(F.col("doc").alias("a"), F.col("root").alias("root_a")), "a")
+                   .join(open_docs.select(F.col("doc").alias("b"), F.col("root").alias("root_b")), "b")
+                   .where("root_a != root_b").select("a", "b"))
+        roots = components(links.union(confirmed(further)))
     classes = (distinct.join(roots, "doc", "left").select("copy", F.coalesce("root", "doc").alias("class_id")))
     found = signed.select(F.col("doc").alias("doc_id"), "copy").join(classes, "copy").select("doc_id", "class_id")
     alone = docs.where("doc_id is null or text is null").select(
