@@ -17,8 +17,12 @@ from crawlframe.session import ship_package, work_root
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any recognisable language: those that are null or hold no letter."""
-    return language_id.identify(docs).where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
+    """Drop documents without any recognisable language: those that are null or hold no letter.
+
+    Where no document is labelled, no language can be told, and every text with a letter stays.
+    """
+    told = (F.col("lang_pred") != language_id.UNKNOWN) | F.col("text").rlike(r"\p{L}")
+    return language_id.identify(docs).where(told).select(*docs.columns)
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
