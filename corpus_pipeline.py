@@ -34,10 +34,17 @@ def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every class of near duplicates: the one with the smallest doc_id."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    others = classes.where("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of every class of near duplicates: the one with the smallest doc_id, then text hash.
+
+    Rows are told apart by doc_id and text, as different texts may share a doc_id and rows may be repeated.
+    """
+    key = F.xxhash64("doc_id", F.col("doc_id").isNull(), "text")
+    classes = near_duplicates.near_duplicate_classes(docs.select(key.alias("doc_id"), "text"))
+    names = docs.select(key.alias("_key"), "doc_id", F.md5("text").alias("hash"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "hash", "_key"))
+    kept = (names.join(classes.select(F.col("doc_id").alias("_key"), "class_id").distinct(), "_key")
+            .groupBy("class_id").agg(first.alias("first")).select("first._key"))
+    return docs.withColumn("_key", key).join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
