@@ -7,7 +7,7 @@ any length. Only built-in DataFrame functions are used.
 
 Many texts have whole paragraphs on one line. Such lines are folded after a
 clause of some length, wherever it stands, so a passage folds alike in every text and
-is found inside longer lines too.
+is found inside longer lines too. Where no clause is long enough, words chosen by their last letter end a line.
 """
 
 from __future__ import annotations
@@ -18,8 +18,33 @@ from pyspark.sql import functions as F
 from crawlframe.llm import corpus
 
 WINDOW = 3
-#: Where a line ends: after a line break, or after a clause of 30 or more characters. (The first test of a clause is the cheap one.)
-LINE_END = r"(?<=\n)|(?<=[.!?,;:] )(?<=[^.!?,;:\n]{30}[.!?,;:] )"
+#: Where a line ends: after a line break, or after a clause of 30 or more characters (10 in Chinese and Japanese,
+#: which say more in each). Only ASCII punctuation needs a space behind it. (The first test of a clause is the cheap one.)
+LINE_END = (r"(?<=\n)|(?<=[.!?,;:] )(?<=[^.!?,;:\n]{30}[.!?,;:] )"
+            r"|(?<=[^\x00-\u05FF])(?:(?<=[،؛؟۔।॥])(?<=[^،؛؟۔।॥\n]{30}[،؛؟۔।॥])"
+            r"|(?<=[。！？，、；：｡､])(?<=[^。！？，、；：｡､\n]{10}[。！？，、；：｡､]))")
+#: Lines longer than this have no such clause for a while and are folded after certain words.
+LONG = 200
+#: Last letters of these words: an eighth of all letters, so that every script has some.
+_OTHERS = "".join(map(chr, range(0x106, 0x1200, 8))) + "".join(f"{chr(c)}-{chr(c + 63)}" for c in range(0xAC00, 0xD7A0, 512))
+_LAST = "".join(map(chr, range(0x66, 0x100, 8))) + rf"[\u0100-\uD7FF&&[{_OTHERS}]]"  # the range spares Latin text the long list
+_WORD = rf"[{_LAST}][.!?,;:]?"
+#: The same for scripts without spaces: one in sixteen characters.
+_UNSPACED = r"[\u0E00-\u109F\u1780-\u17FF\u3040-\u9FFF]"
+_SIGNS = "".join(f"{chr(c)}-{chr(c + 3)}" for block in ((0xE00, 0x10A0), (0x1780, 0x1800), (0x3040, 0xA000)) for c in range(*block, 64))
+#: After such a word or character, if none stands shortly before it.
+LONG_LINE_END = (rf"(?=[^\n])(?:(?<= )(?<={_WORD} )(?<=(?:(?<! (?<={_WORD} ))[^\n]){{30}})"
+                 rf"|(?<={_UNSPACED})(?<=[{_SIGNS}])(?<=[^{_SIGNS}]{{12}}[{_SIGNS}]))")
+
+
+def folded(text: Column | str) -> Column:
+    """The lines of a text. Where they end depends on the characters around the end, so a passage folds alike in every text.
+
+    Long lines are marked with line breaks first, as ``split`` compiles its pattern for every line and
+    ``regexp_replace`` does so once. Their own line break is the last character, so the marks are told apart.
+    """
+    return F.flatten(F.transform(F.split(text, LINE_END), lambda line: F.when(
+        F.length(line) > LONG, F.split(F.regexp_replace(line, LONG_LINE_END, "\n"), r"\n(?=[^\n])")).otherwise(F.array(line))))
 
 
 def repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -28,12 +53,12 @@ def repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Occurrences are ordered by doc_id, the text's hash and position. Rows equal
     in doc_id and text count as one document.
     """
-    numbered = F.transform(F.split("text", LINE_END), lambda x, i: F.struct(x.alias("line"), i.alias("at")))
+    numbered = F.transform(folded("text"), lambda x, i: F.struct(x.alias("line"), i.alias("at")))
     worded = F.transform(F.filter(numbered, lambda x: x["line"].rlike(r"[^\x20\x09-\x0D]")),
                          lambda x: F.struct(F.xxhash64(F.btrim(x["line"], F.lit(" \t\r\n"))).alias("hash"), x["at"].alias("at")))
-    # texts are split once; what later steps read again is short
+    # texts are split once, so the filter comes after; what later steps read again is short
     hashed = corpus.saved(docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_hash"), worded.alias("w"))
-                          .where(F.size("w") >= window).select("doc_id", "text_hash", "w.hash", "w.at"))
+                   .select("doc_id", "text_hash", "w.hash", "w.at")).where(F.size("at") >= window)
     windows = F.transform(F.sequence(F.lit(0), F.size("at") - window), lambda i: F.struct(
         F.xxhash64(*[F.get("hash", i + k) for k in range(window)]).alias("hash"),
         F.get("at", i).alias("first"), F.get("at", i + window - 1).alias("last")))
@@ -71,7 +96,7 @@ def drop_repeated_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     d = docs.withColumn("_text_hash", F.xxhash64("text")).alias("d")
     joined = d.join(covered, F.col("d.doc_id").eqNullSafe(F.col("r.doc_id"))
                     & (F.col("d._text_hash") == F.col("r.text_hash")), "left")
-    lines = F.split("d.text", LINE_END)
+    lines = folded("d.text")
     gone = F.col("r.covered")
     text = F.when(gone.isNull(), F.col("d.text")).otherwise(without_lines(lines, gone))
     return joined.select(
