@@ -8,7 +8,7 @@ so blocks that cannot hold a near neighbour are never scored.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,19 +36,28 @@ def term_counts(text: str | None) -> Counter:
     return words
 
 
-def without_near_copies(texts: pa.Array) -> list[int]:
-    """Rows of ``texts`` without those that nearly repeat an earlier row.
+def without_near_copies(texts: pa.Array, labels: np.ndarray, similarity: float = 0.8) -> list[int]:
+    """Rows of ``texts`` without those that nearly repeat an earlier row of the same label.
 
-    Copies of one toxic text would make its ordinary words look telling.
+    Copies of one toxic text would make its ordinary words look telling. Rows are compared by the
+    Jaccard similarity of their five-word shingles. Two sets that are similar enough share one of their
+    rarest shingles, so only rows that do are compared, and common passages cost little.
     """
-    keep, seen = [], set()
-    for row, hashes, edges in tokens.spans(texts, tokens.ALPHANUMERIC):
-        for i in range(len(edges) - 1):
-            shingles = shingle_hashes(hashes[edges[i]:edges[i + 1]], 5)
-            lowest = {int(tokens.mix(shingles + np.uint64(n)).min()) for n in range(5)} if len(shingles) else set()
-            if not lowest & seen:
-                keep.append(row + i)
-            seen |= lowest
+    sets = [np.unique(shingle_hashes(hashes[edges[i]:edges[i + 1]], 5))
+            for _, hashes, edges in tokens.spans(texts, tokens.ALPHANUMERIC) for i in range(len(edges) - 1)]
+    known, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
+    keep, holders = [], defaultdict(list)
+    for row, (shingles, label) in enumerate(zip(sets, labels)):
+        rarest = shingles[np.argsort(counts[np.searchsorted(known, shingles)], kind="stable")]
+        rarest = [(label, s) for s in rarest[:int((1 - similarity) * len(shingles) + 1e-9) + 1].tolist()]
+        for other in {r for s in rarest for r in holders.get(s, ())}:
+            both = len(np.intersect1d(shingles, sets[other], assume_unique=True))
+            if both >= similarity * (len(shingles) + len(sets[other]) - both):
+                break
+        else:
+            keep.append(row)
+            for s in rarest:
+                holders[s].append(row)
     return keep
 
 
@@ -180,10 +189,10 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 3000, k: int = 15)
     """Learn from about ``per_label`` labelled texts of either kind; weights come from all texts."""
     rows = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where("text is not null")
     sample = labelled_sample(rows, "toxic", "doc_id", per_label).toArrow().sort_by("doc_id")
-    sample = sample.take(pa.array(without_near_copies(sample.column("text")), pa.int64()))
     toxic = np.array([bool(y) for y in sample.column("toxic").to_pylist()], float)
     texts = [term_counts(t) for t in sample.column("text").to_pylist()]
-    terms = telling_terms(texts, toxic)
+    different = without_near_copies(sample.column("text"), toxic)
+    terms = telling_terms([texts[i] for i in different], toxic[different])
     counts = {r["term"]: r["n"] for r in docs.select("text").mapInArrow(
         lambda b: _document_frequency(b, terms), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
     idf = {t: float(np.log((1 + counts.get(-1, 0)) / (1 + counts.get(i, 0))) + 1) for i, t in enumerate(terms)}
