@@ -1,112 +1,84 @@
-"""Boilerplate removal: keep the main-content blocks of a page.
-
-The classifier follows the published paragraph-classification algorithm for
-boilerplate removal (Pomikalek, 2011). Each text block is first classed on its
-own from its length, link density and stop-word density, then short and
-near-good blocks take their class from the nearest good or bad neighbours, and
-headings close before good content are kept. The stop list and thresholds are
-parameters; the defaults are the published values.
+"""Boilerplate removal: which text blocks of a page are its main text.
+
+The rules are those of the published paragraph classification for boilerplate
+removal (Pomikalek, 2011). A block is classed first on its own, from its length
+and its share of link text and stop words, and then from its neighbours. The
+blocks of many pages are classed together, as columns.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+
+BAD, SHORT, NEAR, GOOD = range(4)
+
+
+@dataclass(frozen=True)
+class Limits:
+    """Lengths in characters, densities as shares; the defaults are the published values."""
+
+    short_length: int = 70
+    long_length: int = 200
+    stop_words_near: float = 0.30
+    stop_words_good: float = 0.32
+    links: float = 0.2
+    heading_distance: int = 200
+
 
 @dataclass(frozen=True)
-class Thresholds:
-    length_low: int = 70
-    length_high: int = 200
-    stopwords_low: float = 0.30
-    stopwords_high: float = 0.32
-    max_link_density: float = 0.2
-    max_heading_distance: int = 200
-
-
-# Thresholds for a multilingual stop list, under which the density of stop
-# words in real prose is lower than with one language's list alone.
-MULTILINGUAL = Thresholds(stopwords_low=0.18, stopwords_high=0.20)
-
-
-def _initial_class(text: str, link_chars: int, in_select: bool, stop: frozenset, t: Thresholds) -> str:
-    length = len(text)
-    link_density = link_chars / length if length else 0.0
-    words = text.split()
-    n_words = len(words)
-    n_stop = sum(1 for w in words if w.lower() in stop)
-    density = n_stop / n_words if n_words else 0.0
-    if link_density > t.max_link_density:
-        return "bad"
-    if "©" in text or "&copy" in text or in_select:
-        return "bad"
-    if length < t.length_low:
-        return "bad" if link_chars > 0 else "short"
-    if density >= t.stopwords_high:
-        return "good" if length > t.length_high else "neargood"
-    if density >= t.stopwords_low:
-        return "neargood"
-    return "bad"
-
-
-def _last_seen(classes: list[str], wanted: tuple[str, ...]) -> list[str]:
-    """For each block, the class of the nearest earlier block of a ``wanted`` class; 'bad' where there is none."""
-    seen, last = [], "bad"
-    for c in classes:
-        seen.append(last)
-        if c in wanted:
-            last = c
-    return seen
-
-
-def _around(classes: list[str], *wanted: str) -> list[tuple[str, str]]:
-    """The nearest ``wanted`` classes before and after each block."""
-    return list(zip(_last_seen(classes, wanted), _last_seen(classes[::-1], wanted)[::-1]))
-
-
-def classify(blocks: list[tuple[str, int, bool, bool]], stop: frozenset,
-             t: Thresholds = Thresholds()) -> list[bool]:
-    """For each block ``(text, link_chars, is_heading, in_select)``, whether it is main content."""
-    n = len(blocks)
-    cf = [_initial_class(b[0], b[1], b[3], stop, t) for b in blocks]
-    cls = list(cf)
-
-    def good_follows(i: int) -> bool:
-        dist = 0
-        for j in range(i + 1, n):
-            if cls[j] == "good":
-                return True
-            dist += len(blocks[j][0])
-            if dist > t.max_heading_distance:
-                return False
-        return False
-
-    # Short headings just before good content become near-good.
-    for i in range(n):
-        if blocks[i][2] and cls[i] == "short" and good_follows(i):
-            cls[i] = "neargood"
-
-    # Short blocks follow their nearest good and bad neighbours. Where these
-    # differ, a near-good block closer by on the bad side decides for good.
-    clear, any_kind = _around(cls, "good", "bad"), _around(cls, "good", "bad", "neargood")
-    for i, sides in enumerate(clear):
-        if cls[i] == "short":
-            near = any(side == "bad" and first == "neargood" for side, first in zip(sides, any_kind[i]))
-            cls[i] = sides[0] if sides[0] == sides[1] else "good" if near else "bad"
-
-    # Near-good blocks are kept unless both neighbours are bad.
-    for i, sides in enumerate(_around(cls, "good", "bad")):
-        if cls[i] == "neargood":
-            cls[i] = "good" if "good" in sides else "bad"
-
-    # Headings that were not bad on their own are restored before good content.
-    for i in range(n):
-        if blocks[i][2] and cls[i] == "bad" and cf[i] != "bad" and good_follows(i):
-            cls[i] = "good"
-    return [c == "good" for c in cls]
-
-
-def main_text(blocks: list[tuple[str, int, bool, bool]], stop: frozenset,
-              t: Thresholds = Thresholds()) -> str:
-    """Main-content blocks joined by newlines; '' when none qualifies."""
-    keep = classify(blocks, stop, t)
-    return "\n".join(b[0] for b, k in zip(blocks, keep) if k)
+class Blocks:
+    """Columns of text blocks; the blocks of a ``page`` stand together and in order."""
+
+    page: np.ndarray
+    length: np.ndarray
+    heading: np.ndarray
+    linked: np.ndarray
+    stop_density: np.ndarray
+    copyright: np.ndarray
+
+    def beside(self, wanted: np.ndarray, step: int) -> np.ndarray:
+        """The nearest wanted block of the same page before (-1) or after (1) each block; -1 where there is none."""
+        if step > 0:
+            return np.where((found := Blocks.beside(self.reversed(), wanted[::-1], -1)[::-1]) < 0, -1, len(wanted) - 1 - found)
+        seen = np.maximum.accumulate(np.where(wanted, np.arange(len(wanted)), -1))
+        seen = np.concatenate([[-1], seen[:-1]])
+        return np.where((seen >= 0) & (self.page[seen] == self.page), seen, -1)
+
+    def reversed(self) -> Blocks:
+        return Blocks(*(getattr(self, name)[::-1] for name in self.__dataclass_fields__))
+
+
+def first_classes(blocks: Blocks, limits: Limits) -> np.ndarray:
+    """The class of each block on its own."""
+    short = blocks.length < limits.short_length
+    good = (blocks.stop_density >= limits.stop_words_good) & (blocks.length > limits.long_length)
+    return np.select(
+        [blocks.copyright | (blocks.linked / blocks.length > limits.links), short & (blocks.linked > 0), short, good,
+         blocks.stop_density >= limits.stop_words_near], [BAD, BAD, SHORT, GOOD, NEAR], BAD)
+
+
+def is_main_text(blocks: Blocks, limits: Limits = Limits()) -> np.ndarray:
+    """Whether each block belongs to its page's main text."""
+    if not len(blocks.page):
+        return np.zeros(0, bool)
+    classes = own = first_classes(blocks, limits)
+    ends = np.cumsum(blocks.length)
+
+    def good_follows() -> np.ndarray:
+        after = blocks.beside(classes == GOOD, 1)
+        return (after >= 0) & (ends[after] - blocks.length[after] - ends <= limits.heading_distance)
+
+    def neighbours(wanted: np.ndarray) -> list[np.ndarray]:
+        """Classes of the nearest wanted blocks on both sides; the ends of a page are bad."""
+        return [np.where(at >= 0, classes[at], BAD) for at in (blocks.beside(wanted, -1), blocks.beside(wanted, 1))]
+
+    classes = np.where(blocks.heading & (classes == SHORT) & good_follows(), NEAR, classes)
+    before, after = neighbours((classes == GOOD) | (classes == BAD))
+    first_before, first_after = neighbours(classes != SHORT)
+    near = ((before == BAD) & (first_before == NEAR)) | ((after == BAD) & (first_after == NEAR))
+    classes = np.where(classes == SHORT, np.where(before == after, before, np.where(near, GOOD, BAD)), classes)
+    before, after = neighbours((classes == GOOD) | (classes == BAD))
+    classes = np.where(classes == NEAR, np.where((before == BAD) & (after == BAD), BAD, GOOD), classes)
+    return (classes == GOOD) | (blocks.heading & (classes == BAD) & (own != BAD) & good_follows())

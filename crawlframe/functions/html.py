@@ -2,8 +2,8 @@
 
 One pass of the standard library's ``html.parser`` per page yields the title,
 the ``<a href>`` links in document order and the text blocks used by the
-boilerplate classifier in :mod:`crawlframe.functions.boilerplate`. Script and
-style contents and comments are never read as markup.
+classifier in :mod:`crawlframe.functions.boilerplate`. Script and style
+contents and comments are never read as markup.
 """
 
 from __future__ import annotations
@@ -12,21 +12,22 @@ import codecs
 import re
 from html import unescape
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 _META_CHARSET = re.compile(rb"""<meta[^>]+charset\s*=\s*["']?\s*([A-Za-z0-9_.:-]+)""", re.I)
 _CT_CHARSET = re.compile(r"""charset\s*=\s*["']?\s*([A-Za-z0-9_.:-]+)""", re.I)
 _ASCII_WS = " \t\n\r\f"
 
-# Elements that end the current text block.
+# Elements whose start and end tags end the text block before them.
 BLOCK_TAGS = frozenset(
-    "address article aside blockquote body center dd details dialog dir div dl dt fieldset "
-    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol "
-    "option p pre section select summary table tbody td tfoot th thead tr ul caption legend".split()
+    "article aside blockquote body caption center dd div dl dt fieldset footer form h1 h2 h3 h4 h5 h6 header "
+    "legend li main nav ol p pre section table td th tr ul".split()
 )
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose content is never page text.
-SKIP_TAGS = frozenset("head script style noscript template iframe object embed svg math".split())
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+SKIP_TAGS = frozenset("script style select textarea".split())
+# Unicode white space; str.split() would add the separators U+001C to U+001F.
+WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 def charset_of(content_type: str | None, payload: bytes) -> str:
@@ -35,7 +36,7 @@ def charset_of(content_type: str | None, payload: bytes) -> str:
     meta = _META_CHARSET.search(payload)
     for name in (declared and declared.group(1), meta and meta.group(1).decode("ascii", "replace")):
         try:
-            "".encode(name or "")  # refuses unknown names and codecs that aren't for text
+            b"a\xff".decode(name or "", "replace")  # refuses unknown names, codecs that aren't for text or don't replace
             return codecs.lookup(name).name
         except (LookupError, TypeError, ValueError):
             continue
@@ -47,14 +48,12 @@ def decode_payload(payload: bytes, content_type: str | None) -> str:
     return payload.decode(charset_of(content_type, payload), "replace")
 
 
-class Block:
-    __slots__ = ("parts", "link_chars", "heading", "in_select")
+class Block(NamedTuple):
+    """A run of text between block tags; ``linked`` counts its characters inside links."""
 
-    def __init__(self, heading: bool = False, in_select: bool = False):
-        self.parts: list[str] = []
-        self.link_chars = 0
-        self.heading = heading
-        self.in_select = in_select
+    text: str
+    heading: bool
+    linked: int
 
 
 class PageParser(HTMLParser):
@@ -65,116 +64,102 @@ class PageParser(HTMLParser):
         self.title: str | None = None
         self._title_parts: list[str] | None = None
         self.hrefs: list[str] = []
-        self.blocks: list[tuple[str, int, bool, bool]] = []
-        self._skip = 0
-        self._skip_tag: list[str] = []
-        self._in_link = False
-        self._depth = 0
-        self._link_depth = 0
-        self._select = 0
-        self._heading = 0
-        self._br = 0
-        self._cur = Block()
-
-    # -- blocks --
-    def _flush(self):
-        text = " ".join("".join(self._cur.parts).split())
-        if text:
-            self.blocks.append((text, self._cur.link_chars, self._cur.heading, self._cur.in_select))
-        self._cur = Block(heading=self._heading > 0, in_select=self._select > 0)
+        self._blocks: list[tuple[list[tuple[str, int]], bool]] = []
+        self._parts: list[tuple[str, int]] = []
+        self._skip: str | None = None
+        self._heading = self._after_br = False
+        self._link = 0
+        #: For every link whether it has an end tag, and the number of the block where it starts.
+        self._links: list[tuple[bool, int]] = [(False, -1)]
+
+    def _end_block(self):
+        if self._parts:
+            self._blocks.append((self._parts, self._heading))
+            self._parts = []
+        self._after_br = False
 
     def handle_starttag(self, tag, attrs):
         if tag == "title" and self.title is None and self._title_parts is None:
             self._title_parts = []
             self.set_cdata_mode("title")
+        elif tag == "a":
+            self.hrefs += [value for name, value in attrs if name == "href" and value is not None][:1]
+            self._link = len(self._links)  # a new link ends the one before
+            self._links.append((False, len(self._blocks)))
+        elif self._skip:
             return
-        if tag == "a":
-            for name, value in attrs:
-                if name == "href" and value is not None:
-                    self.hrefs.append(value)
-                    break
-            self._in_link, self._link_depth = True, self._depth  # a new link ends the one before
-            return
-        if self._skip_tag == ["head"] and (tag == "body" or tag in BLOCK_TAGS):
-            self._skip_tag, self._skip = [], 0  # the page leaves out </head>
-        if tag in SKIP_TAGS:
-            if tag not in VOID_TAGS:
-                self._skip += 1
-                self._skip_tag.append(tag)
-            return
-        if tag == "br":
-            self._br += 1
-            if self._br >= 2:
-                self._flush()
-                self._br = 0
+        elif tag in SKIP_TAGS or tag == "title":
+            self._skip = tag
+            if tag in ("textarea", "title"):
+                self.set_cdata_mode(tag)
+        elif tag == "br":
+            if self._after_br:
+                self._end_block()
             else:
-                self._cur.parts.append(" ")
-            return
-        self._br = 0
-        if tag in BLOCK_TAGS:
-            self._depth += tag != "hr"
-            if tag == "select":
-                self._select += 1
-            if tag in HEADING_TAGS:
-                self._heading += 1
-            self._flush()
+                self._parts.append((" ", self._link))
+                self._after_br = True
+        elif tag in BLOCK_TAGS:
+            self._end_block()
+            self._heading = self._heading or tag in HEADING_TAGS
 
     def handle_startendtag(self, tag, attrs):
-        if tag == "a":
-            for name, value in attrs:
-                if name == "href" and value is not None:
-                    self.hrefs.append(value)
-                    break
-            return
-        self.handle_starttag(tag, attrs)
-        if tag not in VOID_TAGS:
-            self.handle_endtag(tag)
+        if tag not in SKIP_TAGS and tag != "title":
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
         if tag == "title" and self._title_parts is not None:
-            self.title = unescape("".join(self._title_parts)).strip(_ASCII_WS)
-            self._title_parts = None
-            return
-        if tag == "a":
-            self._in_link = False
-            return
-        if tag in SKIP_TAGS and self._skip_tag and tag in self._skip_tag:
-            while self._skip_tag:
-                t = self._skip_tag.pop()
-                self._skip -= 1
-                if t == tag:
-                    break
-            return
-        if tag in BLOCK_TAGS:
-            self._flush()
-            self._depth = max(0, self._depth - 1)
-            if self._depth < self._link_depth:
-                self._in_link = False
-            if tag == "select":
-                self._select = max(0, self._select - 1)
-            if tag in HEADING_TAGS:
-                self._heading = max(0, self._heading - 1)
-            self._cur.heading = self._heading > 0
-            self._cur.in_select = self._select > 0
+            self._end_title()
+        elif tag == self._skip:
+            self._skip = None
+        elif tag == "a":
+            if self._link:
+                self._links[self._link] = (True, self._links[self._link][1])
+            self._link = 0
+        elif tag in BLOCK_TAGS and not self._skip:
+            self._end_block()
+            self._heading = self._heading and tag not in HEADING_TAGS
+
+    def _end_title(self):
+        self.title = unescape("".join(self._title_parts)).strip(_ASCII_WS)
+        self._title_parts = None
 
     def handle_data(self, data):
         if self._title_parts is not None:
             self._title_parts.append(data)
-            return
-        if self._skip:
-            return
-        if data.strip():
-            self._br = 0
-        self._cur.parts.append(data)
-        if self._in_link:
-            self._cur.link_chars += len(" ".join(data.split()))
+        elif not self._skip:
+            self._after_br = self._after_br and WHITE_SPACE.fullmatch(data) is not None
+            self._parts.append((data, self._link))
 
     def close(self):
         super().close()
         if self._title_parts is not None:
-            self.title = unescape("".join(self._title_parts)).strip(_ASCII_WS)
-            self._title_parts = None
-        self._flush()
+            self._end_title()
+        self._end_block()
+
+    @property
+    def blocks(self) -> list[Block]:
+        """All blocks with text, in page order, white space folded.
+
+        A link without an end tag ends with the block where it starts.
+        """
+        found = []
+        for number, (parts, heading) in enumerate(self._blocks):
+            text, linked, spaced, last = [], 0, True, False
+            for part, link in parts:
+                part = WHITE_SPACE.sub(" ", part)
+                part = part[1:] if spaced and part.startswith(" ") else part
+                if part:
+                    closed, start = self._links[link]
+                    last = closed or start == number
+                    linked += len(part) * last
+                    spaced = part.endswith(" ")
+                    text.append(part)
+            whole = "".join(text)
+            if spaced and whole:
+                whole, linked = whole[:-1], linked - last
+            if whole:
+                found.append(Block(whole, heading, linked))
+        return found
 
 
 def parse_page(text: str) -> PageParser:

@@ -85,55 +85,68 @@ def dechunk(body: bytes) -> bytes:
     return bytes(out)
 
 
+_NOTHING = dict.fromkeys(("warc_type", "target_uri", "status", "content_type", "payload", "error", "detail"))
+
+
+def _decode(data: bytes) -> dict:
+    """Decode an uncompressed WARC record."""
+    parts = split_head(data)
+    if parts is None or not data.startswith(b"WARC/1."):
+        raise DecodeError("no WARC header")
+    head, block = parts
+    first, headers = parse_headers(head)
+    if not re.match(rb"^WARC/1\.\d+\s*$", first):
+        raise DecodeError("no WARC version line")
+    length = headers.get("content-length")
+    if length is not None and length.strip().isdigit():
+        block = block[: int(length)]
+    wtype = headers.get("warc-type")
+    out = _NOTHING | {"warc_type": wtype, "target_uri": headers.get("warc-target-uri")}
+    if wtype is not None and wtype.lower() == "response":
+        http_head, body = split_head(block) or (block, b"")
+        status_line, http_headers = parse_headers(http_head)
+        m = _STATUS_RE.match(status_line)
+        out |= {"status": int(m.group(1)) if m else None, "content_type": http_headers.get("content-type"),
+                "payload": plain_body(body, http_headers)}
+    return out
+
+
 def decode_record(raw: bytes | None) -> dict:
     """Decode one stored record.
 
     Returns ``warc_type``, ``target_uri``, ``status``, ``content_type``,
     ``payload`` and ``error`` (``None`` on success). A member that does not
     decompress completely or lacks the WARC version line gives ``error =
-    'decode'`` and ``None`` elsewhere.
+    'decode'``, the reason in ``detail`` and ``None`` elsewhere.
     """
-    out = {"warc_type": None, "target_uri": None, "status": None, "content_type": None,
-           "payload": None, "error": None, "detail": None}
     if raw is None:
-        out["error"] = "decode"
-        out["detail"] = "no record bytes"
-        return out
+        return _NOTHING | {"error": "decode", "detail": "no record bytes"}
     try:
-        data = gunzip_member(raw)
-        parts = split_head(data)
-        if parts is None or not data.startswith(b"WARC/1."):
-            raise DecodeError("no WARC header")
-        head, block = parts
-        first, headers = parse_headers(head)
-        if not re.match(rb"^WARC/1\.\d+\s*$", first):
-            raise DecodeError("no WARC version line")
-        length = headers.get("content-length")
-        if length is not None and length.strip().isdigit():
-            block = block[: int(length)]
-        wtype = headers.get("warc-type")
-        out["warc_type"] = wtype
-        out["target_uri"] = headers.get("warc-target-uri")
-        if wtype is not None and wtype.lower() == "response":
-            http = split_head(block)
-            if http is None:
-                http_head, body = block, b""
-            else:
-                http_head, body = http
-            status_line, http_headers = parse_headers(http_head)
-            m = _STATUS_RE.match(status_line)
-            out["status"] = int(m.group(1)) if m else None
-            out["content_type"] = http_headers.get("content-type")
-            out["payload"] = plain_body(body, http_headers)
-    except DecodeError as e:
-        out.update({k: None for k in out})
-        out["error"] = "decode"
-        out["detail"] = str(e)[:500]
+        return _decode(gunzip_member(raw))
     except Exception as e:  # a damaged record must become a row, never a failed task
-        out.update({k: None for k in out})
-        out["error"] = "decode"
-        out["detail"] = f"{type(e).__name__}: {e}"[:500]
-    return out
+        detail = str(e) if isinstance(e, DecodeError) else f"{type(e).__name__}: {e}"
+        return _NOTHING | {"error": "decode", "detail": detail[:500]}
+
+
+def decode_range(raw: bytes | None) -> dict:
+    """Decode the first response among the records in a byte range, else its first record.
+
+    What follows a whole record does no harm, so a range may end within the next record.
+    """
+    first = None
+    while raw:
+        member = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        try:
+            data = member.decompress(raw)
+            if not member.eof:
+                break
+            found = _decode(data)
+        except (zlib.error, DecodeError, ValueError):
+            break
+        if (found["warc_type"] or "").lower() == "response":
+            return found
+        first, raw = first or found, member.unused_data
+    return first or decode_record(raw or None)
 
 
 def plain_body(body: bytes, headers: dict[str, str]) -> bytes:

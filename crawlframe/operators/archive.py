@@ -1,21 +1,13 @@
-"""Archive access: the record store, ranged reads, record decoding and page extraction.
+"""Staged archive files: writing them, reading byte ranges from them, and decoding records.
 
-Archive bytes never travel through a shuffle. Pointer rows (a few hundred
+Archive bytes never travel through a shuffle here. Pointer rows (a few hundred
 bytes each) are hash-partitioned by archive file and an offset bucket, sorted
-by offset within each task, and a ``mapInArrow`` pass reads each range from
-the store with one open handle per file, decodes the record and extracts what
-the job needs. Results stay columnar (Arrow batches bounded in rows and bytes).
-
-Store transports:
-
-* a folder path (a shared file system mount): :class:`FileStore`;
-* an HTTPS base URL: :class:`HttpStore`, one kept-alive connection per task,
-  ``Range`` requests that must answer ``206`` with exactly the asked length.
+by offset within each task, and a ``mapInArrow`` pass reads each range with one open
+handle per file. The files lie in a folder that all executors mount.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
 import time
 from collections.abc import Iterator
@@ -25,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crawlframe.functions import boilerplate, html, warc
-from crawlframe.session import ship_package
+from crawlframe.functions import warc
+from crawlframe.session import local_path, ship_package
 
 # Output Arrow batches are cut at this many rows or bytes, whichever comes first.
 MAX_BATCH_ROWS = 512
@@ -104,80 +96,6 @@ class FileStore:
         self._size = None
 
 
-class HttpStore:
-    """Ranged reads over HTTPS with one kept-alive connection per task.
-
-    ``connect`` builds a connection for a host (``http.client.HTTPSConnection``
-    by default); tests inject a fake one. A reply must be ``206`` with exactly
-    the requested length; other replies are errors, retried a bounded number
-    of times.
-    """
-
-    def __init__(self, base_url: str, timeout: float = 60.0, retries: int = READ_RETRIES, connect=None):
-        from urllib.parse import urlsplit
-
-        u = urlsplit(base_url)
-        self.host = u.netloc
-        self.prefix = u.path.rstrip("/")
-        self.timeout = timeout
-        self.retries = retries
-        self._connect = connect
-        self._conn = None
-
-    def _connection(self):
-        if self._conn is None:
-            if self._connect is not None:
-                self._conn = self._connect(self.host, self.timeout)
-            else:
-                import http.client
-
-                self._conn = http.client.HTTPSConnection(self.host, timeout=self.timeout)
-        return self._conn
-
-    def read(self, name: str, offset: int, length: int) -> tuple[bytes | None, str | None]:
-        if offset is None or length is None or offset < 0 or length <= 0:
-            return None, "bad range"
-        headers = {"Range": f"bytes={offset}-{offset + length - 1}"}
-        last = "fetch failed"
-        for attempt in range(self.retries):
-            try:
-                conn = self._connection()
-                conn.request("GET", f"{self.prefix}/{name}", headers=headers)
-                resp = conn.getresponse()
-                body = resp.read()
-                if resp.status == 404:
-                    return None, "missing file"
-                if resp.status == 416:
-                    return None, "short read"
-                if resp.status != 206:
-                    last = f"http status {resp.status}"
-                elif len(body) != length:
-                    return None, "short read"
-                else:
-                    return body, None
-            except Exception as e:  # network errors are retried, then reported as a row
-                last = f"fetch error: {type(e).__name__}: {e}"[:500]
-                self.close()
-            time.sleep(0.2 * (2 ** attempt))
-        return None, last
-
-    def close(self):
-        if self._conn is not None:
-            try:
-                self._conn.close()
-            except Exception:
-                pass
-        self._conn = None
-
-
-def open_store(location: str, connect=None):
-    if location.startswith(("https://", "http://")):
-        return HttpStore(location, connect=connect)
-    from crawlframe.session import local_path
-
-    return FileStore(local_path(location))
-
-
 class _BatchWriter:
     """Accumulates output rows and cuts Arrow batches by rows and bytes."""
 
@@ -216,8 +134,6 @@ def write_store(records: DataFrame, store_dir: str) -> int:
     retried task rewrites the same bytes. A file is the concatenation of its
     records by offset.
     """
-    from crawlframe.session import local_path
-
     ship_package(records.sparkSession)
     root = local_path(store_dir)
 
@@ -262,7 +178,7 @@ def by_file(pointers: DataFrame, file_col: str, offset_col: str, partitions: int
 
 
 def range_fetch(pointers: DataFrame, store: str, partitions: int, *, file_col="warc_filename",
-                offset_col="warc_record_offset", length_col="warc_record_length", connect=None) -> DataFrame:
+                offset_col="warc_record_offset", length_col="warc_record_length") -> DataFrame:
     """Add ``data`` (the bytes of each pointer's range) and ``error`` to pointer rows."""
     ship_package(pointers.sparkSession)
     out_schema = T.StructType(pointers.schema.fields + [T.StructField("data", T.BinaryType()),
@@ -272,7 +188,7 @@ def range_fetch(pointers: DataFrame, store: str, partitions: int, *, file_col="w
     arrow_schema = to_arrow_schema(out_schema)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        st = open_store(store, connect)
+        st = FileStore(local_path(store))
         out = _BatchWriter(arrow_schema)
         try:
             for b in batches:
@@ -350,115 +266,3 @@ def inspect_records(records: DataFrame) -> DataFrame:
 
     return records.select("warc_filename", "record_offset", "record_length", "record").mapInArrow(
         inspect, "warc_filename string, record_offset long, record_length long, warc_type string, damaged boolean")
-
-
-# --- Page extraction -------------------------------------------------------------
-
-def extract_fields(payload: bytes, content_type: str | None, base: str | None, stop: frozenset | None,
-                   thresholds: boilerplate.Thresholds | None) -> dict:
-    """Title, outlinks and main text of one payload (main text only if ``stop`` is given)."""
-    text = html.decode_payload(payload, content_type)
-    page = html.parse_page(text)
-    out = {"title": page.title or "", "outlinks": html.outlinks(page.hrefs, base or "")}
-    if stop is not None:
-        out["text"] = boilerplate.main_text(page.blocks, stop, thresholds or boilerplate.Thresholds())
-    return out
-
-
-def extract_pages(decoded: DataFrame, keep: list[str], *, base_col: str = "target_uri") -> DataFrame:
-    """Title and resolved outlinks of decoded response payloads."""
-    ship_package(decoded.sparkSession)
-    schema_ddl = (", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in decoded.select(*keep).schema)
-                  + ", title string, outlinks array<string>")
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import _parse_datatype_string
-
-    arrow_schema = to_arrow_schema(_parse_datatype_string(schema_ddl))
-    cols = list(dict.fromkeys(keep + ["payload", "content_type", base_col]))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = _BatchWriter(arrow_schema)
-        for b in batches:
-            for r in b.to_pylist():
-                try:
-                    f = extract_fields(r["payload"], r["content_type"], r[base_col], None, None)
-                except Exception:
-                    f = {"title": "", "outlinks": []}
-                row = {k: r[k] for k in keep}
-                row.update(f)
-                done = out.add(row)
-                if done is not None:
-                    yield done
-        last = out.flush()
-        if last is not None:
-            yield last
-
-    return decoded.select(*cols).mapInArrow(run, schema_ddl)
-
-
-# --- Curation ----------------------------------------------------------------------
-
-CURATE_DDL = ("url string, domain string, tld string, crawl string, timestamp string, status int, "
-              "title string, text string, outlinks array<string>, digest string, warc_filename string, "
-              "offset long, length long, parse_errors string")
-
-
-def _failure(row: dict, message: str | None, status=None) -> dict:
-    row.update({"status": status, "title": "", "text": "", "outlinks": [], "digest": None,
-                "parse_errors": None if message is None else (message[:500] or "error")})
-    return row
-
-
-def curate_row(r: dict, read, stop: frozenset, thresholds: boilerplate.Thresholds) -> dict:
-    """Fetch, decode and parse one pointer into a curated row (without language)."""
-    row = {k: r.get(k) for k in ("url", "domain", "tld", "crawl", "timestamp", "warc_filename", "offset", "length")}
-    if r.get("offset") is None or r.get("length") is None:
-        return _failure(row, "missing offset/length")
-    data, err = read(r["warc_filename"], r["offset"], r["length"])
-    if err is not None:
-        return _failure(row, f"fetch: {err}")
-    rec = warc.decode_record(data)
-    if rec["error"] is not None:
-        return _failure(row, f"decode: {rec['detail'] or rec['error']}")
-    if (rec["warc_type"] or "").lower() != "response":
-        return _failure(row, None)
-    payload = rec["payload"]
-    if not payload:
-        return _failure(row, None, status=rec["status"])
-    try:
-        f = extract_fields(payload, rec["content_type"], r.get("url"), stop, thresholds)
-    except Exception as e:  # an extraction failure is a row, never a failed task
-        return _failure(row, f"extract: {type(e).__name__}: {e}", status=rec["status"])
-    row.update({"status": rec["status"], "title": f["title"], "text": f["text"], "outlinks": f["outlinks"],
-                "digest": hashlib.sha1(payload).hexdigest(), "parse_errors": None})
-    return row
-
-
-def curate(pointers: DataFrame, store: str, partitions: int, stop_words: list[str],
-           thresholds: boilerplate.Thresholds, connect=None) -> DataFrame:
-    """One curated row per pointer (language not yet set); failures are rows with a message."""
-    ship_package(pointers.sparkSession)
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import _parse_datatype_string
-
-    arrow_schema = to_arrow_schema(_parse_datatype_string(CURATE_DDL))
-    stop = frozenset(w.lower() for w in stop_words)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        st = open_store(store, connect)
-        out = _BatchWriter(arrow_schema)
-        try:
-            for b in batches:
-                for r in b.to_pylist():
-                    row = curate_row(r, st.read, stop, thresholds)
-                    done = out.add(row, len(row.get("text") or ""))
-                    if done is not None:
-                        yield done
-            last = out.flush()
-            if last is not None:
-                yield last
-        finally:
-            st.close()
-
-    ordered = by_file(pointers, "warc_filename", "offset", partitions)
-    return ordered.mapInArrow(run, CURATE_DDL)

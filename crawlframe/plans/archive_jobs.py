@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe import session
-from crawlframe.operators import archive
+from crawlframe.functions.boilerplate import Limits
+from crawlframe.operators import archive, pages
 from crawlframe.plans import stages
 from crawlframe.sources import tables
 
@@ -41,16 +42,16 @@ def warc_responses(spark: SparkSession, root: str) -> DataFrame:
                     "content_type", "payload", "payload_length", "error"))
 
 
-def _responses(spark: SparkSession, root: str) -> DataFrame:
-    return (warc_responses(spark, root)
-            .where((F.col("warc_type") == "response") & F.col("error").isNull()
-                   & (F.col("payload_length") > 0)))
+def _pages(spark: SparkSession, root: str, *fields: str, **options) -> DataFrame:
+    """Fields of the page in every response record with a payload."""
+    records = tables.load_warc_records(spark, root).select("warc_filename", "record_offset", "record")
+    read = pages.read_pages(records, [*fields, *({"digest", "target_uri"} - {*fields})], **options)
+    return read.where(F.col("digest").isNotNull()).select("warc_filename", "record_offset", *fields)
 
 
 def payload_digests(spark: SparkSession, root: str) -> DataFrame:
-    """SHA-1 (hex) of every non-empty response payload, computed in the JVM."""
-    return _responses(spark, root).select("warc_filename", "record_offset", "target_uri",
-                                           F.sha1("payload").alias("digest"))
+    """SHA-1 (hex) of every non-empty response payload."""
+    return _pages(spark, root, "target_uri", "digest")
 
 
 def duplicate_payloads(spark: SparkSession, root: str) -> DataFrame:
@@ -64,15 +65,28 @@ def duplicate_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 def page_titles(spark: SparkSession, root: str) -> DataFrame:
     """Title of every non-empty response payload ('' when there is none)."""
-    pages = archive.extract_pages(_responses(spark, root), ["warc_filename", "record_offset"])
-    return pages.select("warc_filename", "record_offset", "title")
+    return _pages(spark, root, "title")
 
 
 def page_outlinks(spark: SparkSession, root: str) -> DataFrame:
     """Every link of every response payload, resolved against the record's target URI."""
-    pages = archive.extract_pages(_responses(spark, root), ["warc_filename", "record_offset"])
-    return pages.select("warc_filename", "record_offset",
-                        F.posexplode("outlinks").alias("position", "dst_url"))
+    return _pages(spark, root, "outlinks").select("warc_filename", "record_offset", F.posexplode("outlinks").alias("position", "dst_url"))
+
+
+def stop_list(spark: SparkSession, root: str, lang: str = "en") -> list[str]:
+    """The stop words of one language (a fixed, small table)."""
+    return [r["word"] for r in tables.load_stop_words(spark, root).where(F.col("lang") == lang).select("word").distinct().collect()]
+
+
+def page_text_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """The text blocks of every HTML response, with their shares of link text and of English stop words."""
+    records = tables.load_warc_records(spark, root).select("warc_filename", "record_offset", "record")
+    return pages.text_blocks(records, stop_list(spark, root))
+
+
+def main_text(spark: SparkSession, root: str, limits: Limits = Limits()) -> DataFrame:
+    """Main text of every non-empty response payload, without menus, adverts and footers."""
+    return _pages(spark, root, "text", stop_words=stop_list(spark, root), limits=limits)
 
 
 def archive_file_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -84,7 +98,7 @@ def archive_file_stats(spark: SparkSession, root: str) -> DataFrame:
     of the file starts, and no bytes are counted twice, which a semi-join on (file, end = start) counts while
     spreading the work of a large file over many tasks.
     """
-    info = archive.inspect_records(tables.load_warc_records(spark, root)).persist()
+    info = archive.inspect_records(tables.load_warc_records(spark, root))
     starts = info.select(F.col("warc_filename").alias("s_file"), F.col("record_offset").alias("s_off"))
     followed = info.join(
         starts,

@@ -1,7 +1,7 @@
 """The curation job and the language identifier it uses.
 
-Pointers (from the index or the CDX route) are fetched from the archive store,
-decoded and parsed into one curated row each, the language of the main text
+Pointers (from the index or the CDX route) are joined to the staged archive records,
+which are decoded and parsed into one curated row each, the language of the main text
 is predicted by the MLlib identifier, and the rows are written as Parquet
 partitioned by crawl, TLD and language, then read back with the fixed schema.
 """
@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe import schemas
-from crawlframe.functions import boilerplate
-from crawlframe.operators import archive, cdx, language
+from crawlframe.operators import cdx, language, pages
 from crawlframe.plans import stages
-from crawlframe.plans.archive_jobs import default_partitions, store_stage
+from crawlframe.plans.archive_jobs import stop_list
 from crawlframe.plans.cdx_jobs import validated_stage
 from crawlframe.plans.index_jobs import offsets_stage
 from crawlframe.sources import sinks, tables
@@ -59,24 +58,19 @@ def with_language(curated: DataFrame, model: PipelineModel) -> DataFrame:
 
 # --- Curation ---------------------------------------------------------------------
 
-def stop_list(spark: SparkSession, root: str) -> list[str]:
-    """Every stop word of every language (a fixed, small table)."""
-    return [r["word"] for r in tables.load_stop_words(spark, root).select("word").distinct().collect()]
-
-
-def curate_pointers(spark: SparkSession, root: str, pointers: DataFrame, out: str, *,
-                    partitions: int | None = None, mode: str = "overwrite") -> None:
-    """Fetch, parse, identify the language of and write curated rows for ``pointers``."""
-    store = store_stage(spark, root)
-    model = language_model(spark, root)
-    curated = archive.curate(pointers, store, partitions or default_partitions(spark),
-                             stop_list(spark, root), boilerplate.MULTILINGUAL)
-    curated = with_language(curated, model)
-    curated = sinks.null_empty(curated, ["crawl", "tld", "lang"])
+def write_curated(curated: DataFrame, model: PipelineModel, out: str, mode: str = "overwrite") -> None:
+    """Identify the language of curated rows and write them by crawl, TLD and language."""
+    curated = sinks.null_empty(with_language(curated, model), ["crawl", "tld", "lang"])
     (curated.hint("rebalance", "crawl", "tld", "lang")
      .write.mode(mode).partitionBy("crawl", "tld", "lang").parquet(out))
 
 
+def curate_pointers(spark: SparkSession, root: str, pointers: DataFrame, out: str) -> None:
+    """Curate ``pointers`` from the staged records."""
+    records = tables.load_warc_records(spark, root)
+    write_curated(pages.curate(pointers, records, stop_list(spark, root)), language_model(spark, root), out)
+
+
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
     return sinks.read_back(spark, path, schemas.CURATED)
 

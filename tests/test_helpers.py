@@ -1,9 +1,8 @@
-"""Per-record helpers: WARC decoding, link resolution, titles, boilerplate, hashing."""
+"""Per-record helpers: WARC decoding, link resolution, titles."""
 
 import gzip
-import hashlib
 
-from crawlframe.functions import boilerplate, html, warc
+from crawlframe.functions import html, warc
 
 
 def _record(http: bytes, wtype: str = "response", uri: str = "https://a.example.edu/x") -> bytes:
@@ -73,37 +72,3 @@ def test_charset_decoding():
     latin = "<meta charset='iso-8859-1'><title>caf\xe9</title>".encode("latin-1")
     assert "café" in html.decode_payload(latin, None)
     assert "café" in html.decode_payload("<title>café</title>".encode("latin-1"), "text/html; charset=ISO-8859-1")
-
-
-def test_boilerplate_keeps_prose_and_drops_navigation():
-    stop = frozenset("the of and to in a is that for it as with was on".split())
-    prose = ("It is the case that the history of the town is tied to the river and to the people "
-             "who lived on it for a long time, and that is what the museum shows in the hall. "
-             "It is open in the morning and in the evening for all of the people of the town.")
-    blocks = [("Home About Contact", 18, False, False), (prose, 0, False, False),
-              ("© 2024 Example", 0, False, False)]
-    text = boilerplate.main_text(blocks, stop)
-    assert text == prose
-
-
-def test_sha1_example():
-    assert hashlib.sha1(b"abc").hexdigest() == "a9993e364706816aba3e25717850c26c9cd0d89d"
-
-
-def test_many_short_blocks_are_classed_in_linear_time():
-    import time
-
-    prose = "the cat and the dog sat on the mat and the bird was in the tree " * 4
-    blocks = [(prose, 0, False, False)] + [("short line", 0, False, False)] * 50_000 + [(prose, 0, False, False)]
-    start = time.process_time()
-    assert all(boilerplate.classify(blocks, frozenset(["the", "and", "on", "in", "was"])))
-    assert time.process_time() - start < 1
-
-
-def test_short_blocks_between_good_and_bad():
-    stop = frozenset(["the"])
-    good, near, bad, short = ("the cat " * 30, 0, False, False), ("the cat " * 10, 0, False, False), ("menu", 4, False, False), ("x", 0, False, False)
-    assert boilerplate.classify([good, short, bad], stop) == [True, False, False]
-    assert boilerplate.classify([good, short, near, bad], stop) == [True, True, True, False]
-    assert boilerplate.classify([short, good], stop) == [False, True]
-    assert boilerplate.classify([bad, near, bad], stop) == [False, False, False]

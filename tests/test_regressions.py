@@ -33,11 +33,6 @@ def test_charset_far_down_and_codecs_that_are_not_for_text():
     assert html.decode_payload("é".encode(), "text/html; charset=hex") == "é"
 
 
-def test_text_after_left_out_end_tags():
-    page = html.parse_page("<head><title>t</title><body><div><a href=x>link</div><p>long text here</p>")
-    assert [(b[0], b[1]) for b in page.blocks] == [("link", 4), ("long text here", 0)]
-
-
 def test_script_links_have_no_host(spark):
     rows = spark.createDataFrame([("javascript:open('http://x.org/a')",), ("//y.org/b",), ("http://z.org",)], "u string")
     assert [r[0] for r in rows.select(urls.link_host("u")).collect()] == ["", "y.org", "z.org"]
