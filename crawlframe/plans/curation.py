@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlframe import schemas
-from crawlframe.operators import cdx, language, pages
+from crawlframe.operators import cdx, language, pages, remote
 from crawlframe.plans import stages
 from crawlframe.plans.archive_jobs import stop_list
 from crawlframe.plans.cdx_jobs import validated_stage
@@ -71,6 +71,27 @@ def curate_pointers(spark: SparkSession, root: str, pointers: DataFrame, out: st
     write_curated(pages.curate(pointers, records, stop_list(spark, root)), language_model(spark, root), out)
 
 
+def curate_remote(spark: SparkSession, root: str, pointers: DataFrame, base: str, out: str, *,
+                  open_connection: remote.Connect = remote.connect) -> None:
+    """Curate ``pointers`` from the archive at ``base``, an ``https://`` address, by one byte range each.
+
+    A range may be longer than its record: the first response in it is the page.
+    """
+    fetched = remote.fetch(pointers, base, open_connection)
+    write_curated(pages.curated_rows(fetched, stop_list(spark, root), ranges=True), language_model(spark, root), out)
+
+
+def fetch_plan(spark: SparkSession, root: str, tasks: int = 64) -> DataFrame:
+    """The requests that a remote download of the default index selection takes, dealt evenly to ``tasks``.
+
+    The plan of every pointer is written too, as the table that ``remote.fetch`` reads.
+    """
+    folder = stages.job_dir(spark, "fetch_plan")
+    remote.plan_requests(index_pointers_for_curation(spark, root), tasks=tasks).write.parquet(folder)
+    return (spark.read.parquet(folder).groupBy("warc_filename", "first_byte", "last_byte", "task")
+            .agg(F.count("*").alias("pointers")).select("warc_filename", "first_byte", "last_byte", "pointers", "task"))
+
+
 def read_curated(spark: SparkSession, path: str) -> DataFrame:
     return sinks.read_back(spark, path, schemas.CURATED)
 
