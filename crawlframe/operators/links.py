@@ -19,16 +19,16 @@ def is_internal(dst: Column, domain: Column) -> Column:
     return domain.isNotNull() & ((dst == domain) | dst.endswith(F.concat(F.lit("."), domain)))
 
 
-def link_hosts(curated: DataFrame) -> DataFrame:
-    """One row per outlink with a non-empty destination host: domain, url, dst_url, dst_domain."""
-    links = curated.select("domain", "url", F.explode("outlinks").alias("dst_url"))
+def link_hosts(curated: DataFrame, *keep: str) -> DataFrame:
+    """One row per outlink with a non-empty destination host: columns to ``keep``, domain, url, dst_url, dst_domain."""
+    links = curated.select(*keep, "domain", "url", F.explode("outlinks").alias("dst_url"))
     return (links.withColumn("dst_domain", urls.link_host("dst_url"))
             .where(F.col("dst_domain") != ""))
 
 
-def domain_edges(links: DataFrame) -> DataFrame:
-    """Weighted edges from each page's domain to each linked host (link occurrences)."""
-    return links.groupBy("domain", "dst_domain").agg(F.count(F.lit(1)).alias("weight"))
+def domain_edges(links: DataFrame, *by: str) -> DataFrame:
+    """Weighted edges from each page's domain to each linked host (link occurrences), apart for each value of ``by``."""
+    return links.groupBy(*by, "domain", "dst_domain").agg(F.count(F.lit(1)).alias("weight"))
 
 
 def host_edges(links: DataFrame) -> DataFrame:

@@ -86,3 +86,15 @@ def language_agreement(curated: DataFrame, index: DataFrame) -> DataFrame:
 
 __all__ = ["count_rows", "top_values", "preview", "parse_success_rate", "language_mix",
            "parse_error_summary", "language_agreement"]
+
+
+def curation_by_tier(pages: DataFrame, target: float = 0.8) -> DataFrame:
+    """Pages, parsed pages and their share, record bytes, links and languages of each ``tier`` of curated rows."""
+    by_lang = pages.groupBy("tier", "lang").agg(
+        F.count("*").alias("pages"), F.count("digest").alias("parsed"), F.sum("length").alias("bytes"),
+        F.sum(F.size("outlinks")).alias("links"))
+    rate = F.sum("parsed") / F.sum("pages")
+    spoken = F.collect_list(F.when((F.col("parsed") > 0) & F.col("lang").isNotNull(), F.struct("lang", "parsed")))
+    return by_lang.groupBy("tier").agg(
+        F.sum("pages").alias("pages"), F.sum("parsed").alias("parsed"), rate.alias("rate"), (rate >= target).alias("meets_target"),
+        F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes"), F.sum("links").alias("links"), F.map_from_entries(spoken).alias("languages"))

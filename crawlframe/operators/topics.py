@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -27,6 +29,24 @@ def fit_lda(vectors: DataFrame, k: int = 50, max_iter: int = 20, seed: int = 42,
     return LDA(k=k, maxIter=max_iter, seed=seed, featuresCol=features_col).fit(vectors)
 
 
+def convergence(vectors: DataFrame, topic_counts: Sequence[int], iterations: Sequence[int], seed: int = 42,
+                features_col: str = "features_vec") -> list[tuple[int, int, int, int, float]]:
+    """(topics, iterations, documents, tokens, log perplexity) of a model fitted for each pair; documents without counts are left out.
+
+    Log perplexity is minus a lower bound on the log likelihood of the input, per token.
+    """
+    counts = F.unwrap_udt(features_col)["values"]
+    filled = vectors.where(F.size(counts) > 0).select(features_col).persist()
+    try:
+        n_docs, n_tokens = filled.agg(F.count("*"), F.sum(F.aggregate(counts, F.lit(0.0), lambda a, x: a + x))).first()
+        if not n_docs:
+            return []
+        return [(k, n, n_docs, int(n_tokens), fit_lda(filled, k, n, seed, features_col).logPerplexity(filled))
+                for k in topic_counts for n in iterations]
+    finally:
+        filled.unpersist()
+
+
 def model_topics(model: LDAModel, n_terms: int = 10) -> DataFrame:
     return model.describeTopics(n_terms).select(
         F.col("topic").cast("int").alias("topic"),

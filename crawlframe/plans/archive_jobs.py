@@ -24,14 +24,13 @@ def store_stage(spark: SparkSession, root: str) -> str:
     layout ranged fetches expect. The folder must be on a file system every
     executor mounts (the shared work root).
     """
-    folder = stages.stage_dir(spark, "archive_store", stages.input_key(root, ["warc_records"]))
-    if not stages.path_exists(spark, folder + "/" + stages.DONE_MARKER):
-        local = session.local_path(folder)
-        if "://" in local:
+
+    def build(folder: str) -> None:
+        if "://" in session.local_path(folder):
             raise RuntimeError(f"the archive store needs a mounted file system path, got {folder}")
         archive.write_store(tables.load_warc_records(spark, root), folder)
-        stages.mark_done(spark, folder)
-    return folder
+
+    return stages.built_stage(spark, "archive_store", stages.input_key(root, ["warc_records"]), build)
 
 
 def warc_responses(spark: SparkSession, root: str) -> DataFrame:

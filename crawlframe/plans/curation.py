@@ -8,17 +8,28 @@ partitioned by crawl, TLD and language, then read back with the fixed schema.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Iterator
+from functools import reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crawlframe import schemas
-from crawlframe.operators import cdx, language, pages, remote
+from crawlframe.operators import cdx, language, pages, remote, reports
+from crawlframe.operators.index import DEFAULT_CRAWL
 from crawlframe.plans import stages
 from crawlframe.plans.archive_jobs import stop_list
-from crawlframe.plans.cdx_jobs import validated_stage
+from crawlframe.plans.cdx_jobs import CDX_TIERS, cdx_offset_tiers, validated_stage
 from crawlframe.plans.index_jobs import offsets_stage
-from crawlframe.sources import sinks, tables
+from crawlframe.sources import sinks, tables, versions
+
+
+CURATED_PARTITIONS = ["crawl", "tld", "lang"]
+#: Tables that curated pages of the index depend on.
+CURATION_TABLES = ["url_index", "warc_records", "lang_samples", "stop_words"]
 
 
 # --- Language identifier -------------------------------------------------------
@@ -31,12 +42,12 @@ def split_samples(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
 
 def language_model(spark: SparkSession, root: str) -> PipelineModel:
     """The fitted identifier, trained once per input and saved in the work root."""
-    folder = stages.stage_dir(spark, "lang_model", stages.input_key(root, ["lang_samples"]))
-    if not stages.path_exists(spark, folder + "/" + stages.DONE_MARKER):
+
+    def build(folder: str) -> None:
         train, _ = split_samples(spark, root)
-        model = language.fit_identifier(train)
-        model.write().overwrite().save(folder + "/model")
-        stages.mark_done(spark, folder)
+        language.fit_identifier(train).write().overwrite().save(folder + "/model")
+
+    folder = stages.built_stage(spark, "lang_model", stages.input_key(root, ["lang_samples"]), build)
     return PipelineModel.load(folder + "/model")
 
 
@@ -60,9 +71,9 @@ def with_language(curated: DataFrame, model: PipelineModel) -> DataFrame:
 
 def write_curated(curated: DataFrame, model: PipelineModel, out: str, mode: str = "overwrite") -> None:
     """Identify the language of curated rows and write them by crawl, TLD and language."""
-    curated = sinks.null_empty(with_language(curated, model), ["crawl", "tld", "lang"])
-    (curated.hint("rebalance", "crawl", "tld", "lang")
-     .write.mode(mode).partitionBy("crawl", "tld", "lang").parquet(out))
+    curated = sinks.null_empty(with_language(curated, model), CURATED_PARTITIONS)
+    (curated.hint("rebalance", *CURATED_PARTITIONS)
+     .write.mode(mode).partitionBy(*CURATED_PARTITIONS).parquet(out))
 
 
 def curate_pointers(spark: SparkSession, root: str, pointers: DataFrame, out: str) -> None:
@@ -96,31 +107,29 @@ def read_curated(spark: SparkSession, path: str) -> DataFrame:
     return sinks.read_back(spark, path, schemas.CURATED)
 
 
-def index_pointers_for_curation(spark: SparkSession, root: str) -> DataFrame:
-    """Index selection with sampling and cap off, as pointer rows."""
-    offsets = offsets_stage(spark, root, fraction=0, cap=0)
-    return offsets.select("url", "domain", "tld", "crawl", "timestamp", "warc_filename",
+def as_pointers(offsets: DataFrame, *keep: str) -> DataFrame:
+    """Rows of an offsets table as the pointers that curation takes, next to columns to ``keep``."""
+    return offsets.select(*keep, "url", "domain", "tld", "crawl", "timestamp", "warc_filename",
                           F.col("warc_record_offset").alias("offset"),
                           F.col("warc_record_length").alias("length"))
 
 
-def _curated_key(root: str):
-    return stages.input_key(root, ["url_index", "warc_records", "lang_samples", "stop_words"])
+def index_pointers_for_curation(spark: SparkSession, root: str, crawl: str = DEFAULT_CRAWL) -> DataFrame:
+    """The index selection of ``crawl`` with sampling and cap off, as pointer rows."""
+    return as_pointers(offsets_stage(spark, root, fraction=0, cap=0, crawl=crawl))
 
 
-def curated_stage(spark: SparkSession, root: str) -> DataFrame:
-    """Curated pages of the default index selection, built once per input and reread."""
+def curated_location(spark: SparkSession, root: str) -> str:
+    """Folder of the curated pages of the default index selection, built once per input."""
 
     def build(folder: str) -> None:
         curate_pointers(spark, root, index_pointers_for_curation(spark, root), folder)
 
-    return stages.cached_stage(spark, "curated", _curated_key(root), build, lambda f: read_curated(spark, f))
+    return stages.built_stage(spark, "curated", stages.input_key(root, CURATION_TABLES), build)
 
 
-def curated_location(spark: SparkSession, root: str) -> str:
-    """Folder of the curated table (built first if needed)."""
-    curated_stage(spark, root)
-    return stages.stage_dir(spark, "curated", _curated_key(root))
+def curated_stage(spark: SparkSession, root: str) -> DataFrame:
+    return read_curated(spark, curated_location(spark, root))
 
 
 def curated_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -128,10 +137,7 @@ def curated_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cdx_pointers_for_curation(spark: SparkSession, root: str, crawl: str = "CRAWL-2024-33") -> DataFrame:
-    ptr = cdx.cdx_pointers(validated_stage(spark, root), crawl)
-    return ptr.select("url", "domain", "tld", "crawl", "timestamp", "warc_filename",
-                      F.col("warc_record_offset").alias("offset"),
-                      F.col("warc_record_length").alias("length"))
+    return as_pointers(cdx.cdx_pointers(validated_stage(spark, root), crawl))
 
 
 def curated_pages_from_cdx(spark: SparkSession, root: str, crawl: str = "CRAWL-2024-33") -> DataFrame:
@@ -151,47 +157,90 @@ def page_language(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_curated(spark: SparkSession, table: str, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` into the curated table at ``table``: newest row per (crawl, url) wins.
-
-    Only the crawls present in the batch are rewritten (each crawl's
-    folder as a whole); other crawls' files are not touched. The winner per (crawl,
-    url) is the greatest (timestamp, warc_filename, offset), so the result does
-    not depend on how rows were split between table and batch, and merging the
-    same batch again changes nothing. The merged crawls are staged to a
-    separate folder first, because a job may not overwrite what it is reading.
+    """Merge ``batch`` into the versioned table at ``table``: the newest row per (crawl, url) wins.
+
+    Only the crawls in the batch are written, and replaced in one step; other crawls' files are not touched. The winner
+    is the greatest (timestamp, warc_filename, offset), so the result does not depend on how rows were split between
+    table and batch, and merging the same batch again changes nothing. Returns the merged crawls.
     """
-    existing = read_curated(spark, table)
-    crawls = batch.select("crawl").distinct()
-    touched = existing.join(crawls, "crawl", "left_semi")
-    both = touched.select(*schemas.CURATED_COLUMNS).unionByName(batch.select(*schemas.CURATED_COLUMNS))
+    crawls = [r["crawl"] for r in batch.select("crawl").distinct().collect()]
+    merged = F.col("crawl").isin(crawls) | F.col("crawl").isNull() if None in crawls else F.col("crawl").isin(crawls)
+    both = (versions.read(spark, table, schemas.CURATED).select(*schemas.CURATED_COLUMNS).where(merged)
+            .unionByName(batch.select(*schemas.CURATED_COLUMNS)))
     order = F.struct("timestamp", "warc_filename", "offset")
-    best = (both.groupBy("crawl", "url")
-            .agg(F.max_by(F.struct(*schemas.CURATED_COLUMNS), order).alias("r"))
-            .select("r.*"))
-    staging = stages.job_dir(spark, "merge")
-    sinks.null_empty(best, ["crawl", "tld", "lang"]).write.mode("overwrite") \
-        .partitionBy("crawl", "tld", "lang").parquet(staging)
-    merged = read_curated(spark, staging)
-    for row in crawls.where("crawl is not null").collect():  # a whole crawl at a time, so that no emptied folder stays
-        (merged.where(F.col("crawl") == row["crawl"]).drop("crawl").write.mode("overwrite")
-         .option("partitionOverwriteMode", "static").partitionBy("tld", "lang").parquet(f"{table}/crawl={row['crawl']}"))
-    return read_curated(spark, table).join(crawls, "crawl", "left_semi").select(*schemas.CURATED_COLUMNS)
+    best = both.groupBy("crawl", "url").agg(F.max_by(F.struct(*schemas.CURATED_COLUMNS), order).alias("r")).select("r.*")
+    versions.replace_crawls(best, table, CURATED_PARTITIONS, crawls)
+    return versions.read(spark, table, schemas.CURATED).where(merged).select(*schemas.CURATED_COLUMNS)
+
+
+def _split_crawl(spark: SparkSession, root: str, crawl: str, split_at: str) -> tuple[DataFrame, DataFrame]:
+    """The curated rows of ``crawl`` captured before ``split_at``, and the others."""
+    rows = curated_stage(spark, root).where(F.col("crawl") == crawl)
+    early = F.coalesce(F.col("timestamp") < split_at, F.lit(False))
+    return rows.where(early), rows.where(~early)
 
 
 def curated_merge(spark: SparkSession, root: str, crawl: str = "CRAWL-2025-14",
                   split_at: str = "20250322000000") -> DataFrame:
     """Merge the later captures of a crawl into a table holding its earlier ones."""
-    curated = curated_stage(spark, root)
     table = stages.job_dir(spark, "curated_table")
-    early = F.coalesce(F.col("timestamp") < split_at, F.lit(False))
-    existing = curated.where((F.col("crawl") == crawl) & early)
-    others = curated.where(F.col("crawl") != crawl)
-    seed = existing.unionByName(others)
-    sinks.null_empty(seed, ["crawl", "tld", "lang"]).write.mode("overwrite") \
-        .partitionBy("crawl", "tld", "lang").parquet(table)
-    batch = curated.where((F.col("crawl") == crawl) & ~early)
-    return merge_curated(spark, table, batch)
+    early, late = _split_crawl(spark, root, crawl, split_at)
+    versions.replace_crawls(early, table, CURATED_PARTITIONS, [crawl])
+    return merge_curated(spark, table, late)
 
 
-__all__ = ["curated_pages", "curated_pages_from_cdx", "language_identifier", "page_language",
-           "curated_merge", "merge_curated", "curated_stage", "language_model"]
+def recurated_crawls(spark: SparkSession, root: str, table: str, old: str = "CRAWL-2024-33", new: str = "CRAWL-2025-14",
+                     split_at: str = "20250322000000") -> Iterator[None]:
+    """Fill the versioned table at ``table`` as crawls are curated, and pause after every commit.
+
+    The old crawl comes first, then the new crawl's early captures, then the whole new crawl with one row per page, twice.
+    """
+
+    def build(folder: str) -> None:
+        curate_pointers(spark, root, index_pointers_for_curation(spark, root, old), folder)
+
+    folder = stages.built_stage(spark, "curated_crawl", [stages.input_key(root, CURATION_TABLES), old], build)
+    versions.commit(spark, table, {old: [folder]})
+    yield
+    early, late = _split_crawl(spark, root, new, split_at)
+    versions.replace_crawls(early, table, CURATED_PARTITIONS, [new])
+    yield
+    for _ in range(2):
+        merge_curated(spark, table, late)
+        yield
+
+
+TIER_PAGES = T.StructType([T.StructField("tier", T.StringType()), *schemas.CURATED.fields])
+
+
+def tier_curation_report(spark: SparkSession, root: str, crawl: str = "CRAWL-2024-33", target: float = 0.8) -> DataFrame:
+    """How well each nested sample tier of a crawl curates: pages parsed, bytes, links and languages.
+
+    Tiers share rows, so each different pointer is fetched once, whatever tiers it is in. A tier's curated rows are written
+    to its own folder by crawl, TLD and language; ``rates`` beside the folders holds each tier's pages and bytes a second,
+    the shared fetch included.
+    """
+    fields = [f.name for f in schemas.POINTERS.fields]
+
+    def build(folder: str) -> None:
+        began = time.monotonic()
+        tiered = as_pointers(cdx_offset_tiers(spark, root, crawl), "tier")
+        copies = tiered.groupBy(*fields).agg(*(F.count_if(F.col("tier") == tier).alias(f"in_{tier}") for tier in CDX_TIERS))
+        curate_pointers(spark, root, copies.select(*fields), f"{folder}/pages")
+        pages = read_curated(spark, f"{folder}/pages")
+        shared = time.monotonic() - began
+        same = reduce(lambda a, b: a & b, (pages[c].eqNullSafe(copies[c]) for c in fields))
+        found, rates = pages.join(copies, same).select(*pages, *(f"in_{tier}" for tier in CDX_TIERS)), []
+        for tier in CDX_TIERS:
+            began = time.monotonic()
+            rows = found.select(*schemas.CURATED_COLUMNS, F.explode(F.array_repeat(F.lit(0), F.col(f"in_{tier}").cast("int")))).drop("col")
+            sinks.write_partitioned(rows, f"{folder}/tiers/tier={tier}", CURATED_PARTITIONS)
+            n, size = read_curated(spark, f"{folder}/tiers/tier={tier}").agg(F.count("*"), F.sum("length")).first()
+            seconds = shared + time.monotonic() - began
+            rates.append((tier, n, size or 0, seconds, n / seconds, (size or 0) / seconds))
+        spark.createDataFrame(rates, "tier string, pages long, bytes long, seconds double, pages_per_second double, bytes_per_second double"
+                              ).write.mode("overwrite").parquet(f"{folder}/rates")
+
+    key = [stages.input_key(root, ["cdx_lines", "warc_records", "lang_samples", "stop_words"]), crawl]
+    folder = stages.built_stage(spark, "tier_pages", key, build)
+    return reports.curation_by_tier(sinks.read_back(spark, f"{folder}/tiers", TIER_PAGES), target)

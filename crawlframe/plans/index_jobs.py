@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from crawlframe import schemas
 from crawlframe.operators import index as ix
 from crawlframe.operators import index_stats as st
+from crawlframe.operators import redirects
 from crawlframe.plans import stages
 from crawlframe.sources import sinks, tables
 
@@ -125,6 +126,12 @@ def latest_capture_per_url(spark: SparkSession, root: str) -> DataFrame:
     return ix.latest_capture(tables.load_index(spark, root))
 
 
+def redirect_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Where every captured redirect of each crawl ends."""
+    answers = redirects.latest_answers(tables.load_index(spark, root)).checkpoint()
+    return redirects.follow_redirects(answers)
+
+
 def crawl_index_summary(spark: SparkSession, root: str) -> DataFrame:
     return st.crawl_index_summary(tables.load_index(spark, root))
 
@@ -326,3 +333,25 @@ FROM l cur JOIN crawls c ON cur.crawl = c.crawl
 JOIN l prev ON prev.crawl = c.prev_crawl AND prev.url = cur.url
 GROUP BY cur.domain, cur.crawl
 """
+
+REDIRECT_TARGETS_SQL = r"""
+WITH RECURSIVE captures AS (
+  SELECT crawl, url, fetch_status AS status, fetch_redirect AS redirect
+  FROM url_index WHERE subset IN ('warc', 'crawldiagnostics')
+  QUALIFY row_number() OVER (PARTITION BY crawl, url
+                             ORDER BY fetch_time DESC, warc_filename, warc_record_offset) = 1),
+walk AS (
+  SELECT crawl, url, redirect AS target, 1 AS hops, [url] AS seen FROM captures WHERE redirect IS NOT NULL
+  UNION ALL
+  SELECT w.crawl, w.url, c.redirect, w.hops + 1, list_append(w.seen, w.target)
+  FROM walk w JOIN captures c ON c.crawl = w.crawl AND c.url = w.target
+  WHERE c.redirect IS NOT NULL AND NOT list_contains(w.seen, w.target)),
+ends AS (
+  SELECT * FROM walk QUALIFY row_number() OVER (PARTITION BY crawl, url ORDER BY hops DESC) = 1)
+SELECT e.crawl, e.url,
+       CASE WHEN list_contains(seen, target) THEN 'loop' WHEN c.url IS NULL THEN 'not_captured' ELSE 'resolved' END AS outcome,
+       CASE WHEN NOT list_contains(seen, target) THEN hops END AS hops,
+       CASE WHEN NOT list_contains(seen, target) THEN target END AS final_url,
+       CASE WHEN NOT list_contains(seen, target) THEN c.status END AS final_status
+FROM ends e LEFT JOIN captures c ON c.crawl = e.crawl AND c.url = e.target
+"""

@@ -2,9 +2,9 @@
 
 Jobs hand data to one another through Parquet folders under the shared work
 root (``spark.checkpoint.dir``). A stage folder's name carries a digest of the
-inputs it was built from (their paths, sizes and modification times) and of
-the job's parameters, so a later job reuses a finished stage and never reads
-one built from other inputs. A stage counts as finished once its marker file
+inputs it was built from (their paths, sizes and modification times), of the
+job's parameters and of the code that builds it, so a later job reuses a finished stage and never reads
+one built from other inputs or by other rules. A stage counts as finished once its marker file
 exists, which is written only after the whole stage has been committed.
 """
 
@@ -39,8 +39,7 @@ def mark_done(spark: SparkSession, folder: str) -> None:
 
 def input_key(root: str, table_names: list[str]) -> list:
     """Paths, sizes and times of the input tables a stage depends on."""
-    return [session.code_version(), *[(tables.table_path(root, t), session.input_signature(tables.table_path(root, t)))
-                                      for t in table_names]]
+    return [(tables.table_path(root, t), session.input_signature(tables.table_path(root, t))) for t in table_names]
 
 
 def stage_dir(spark: SparkSession, name: str, key) -> str:
@@ -54,21 +53,19 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{session.work_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cached_stage(
-    spark: SparkSession,
-    name: str,
-    key,
-    build: Callable[[str], None],
-    read: Callable[[str], DataFrame],
-) -> DataFrame:
-    """Build a stage folder once for ``key`` and read it back.
+def built_stage(spark: SparkSession, name: str, key, build: Callable[[str], None]) -> str:
+    """The folder of a stage, which ``build(folder)`` writes once for ``key`` and its code.
 
-    ``build(folder)`` writes the stage; ``read(folder)`` reads it with its fixed
-    schema. A stage whose build did not finish is rebuilt from scratch
-    (``overwrite`` writers replace partial output).
+    A stage whose build did not finish is rebuilt from scratch (``overwrite`` writers replace partial output).
     """
-    folder = stage_dir(spark, name, key)
+    folder = stage_dir(spark, name, [key, session.code_version(build)])
     if not path_exists(spark, folder + "/" + DONE_MARKER):
         build(folder)
         mark_done(spark, folder)
-    return read(folder)
+    return folder
+
+
+def cached_stage(spark: SparkSession, name: str, key, build: Callable[[str], None],
+                 read: Callable[[str], DataFrame]) -> DataFrame:
+    """A stage built once and read back by ``read(folder)`` with its fixed schema."""
+    return read(built_stage(spark, name, key, build))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import LocalLDAModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crawlframe import schemas
@@ -130,23 +130,20 @@ def hashed_tfidf(spark: SparkSession, root: str, num_buckets: int = 1 << 18) ->
 
 def lda_stage(spark: SparkSession, root: str, k: int = 50, max_iter: int = 20, seed: int = 42) -> str:
     """The topic job: fit LDA, write the model, ``doc_topics`` and ``model_topics``; returns the folder."""
-    folder = stages.stage_dir(spark, "lda", [stages.input_key(root, _KEY_TABLES), k, max_iter, seed])
-    if stages.path_exists(spark, folder + "/" + stages.DONE_MARKER):
-        return folder
-    vocab_terms = [r["term"] for r in vocabulary_stage(spark, root).orderBy("term_id").collect()]
-    docs = documents_stage(spark, root)
-    vectors = tp.vectorize(docs, vocab_terms).persist()
-    try:
-        model = tp.fit_lda(vectors, k, max_iter, seed)
-        model.write().overwrite().save(folder + "/model")
-        sinks.write_table(tp.model_topics(model), folder + "/model_topics")
-        keep = ["url", "domain", "tld", "crawl", "warc_filename", "offset", F.col("features_vec").alias("features")]
-        sinks.write_table(tp.mixtures(model, vectors, keep),
-                          folder + "/doc_topics")
-    finally:
-        vectors.unpersist()
-    stages.mark_done(spark, folder)
-    return folder
+
+    def build(folder: str) -> None:
+        vocab_terms = [r["term"] for r in vocabulary_stage(spark, root).orderBy("term_id").collect()]
+        vectors = tp.vectorize(documents_stage(spark, root), vocab_terms).persist()
+        try:
+            model = tp.fit_lda(vectors, k, max_iter, seed)
+            model.write().overwrite().save(folder + "/model")
+            sinks.write_table(tp.model_topics(model), folder + "/model_topics")
+            keep = ["url", "domain", "tld", "crawl", "warc_filename", "offset", F.col("features_vec").alias("features")]
+            sinks.write_table(tp.mixtures(model, vectors, keep), folder + "/doc_topics")
+        finally:
+            vectors.unpersist()
+
+    return stages.built_stage(spark, "lda", [stages.input_key(root, _KEY_TABLES), k, max_iter, seed], build)
 
 
 def lda_topics(spark: SparkSession, root: str) -> DataFrame:
@@ -181,3 +178,19 @@ def topic_drift_by_crawl(spark: SparkSession, root: str) -> DataFrame:
 
 def domain_topic_profile(spark: SparkSession, root: str) -> DataFrame:
     return tp.domain_profile(_mixtures(spark, root))
+
+
+def topic_model_diagnostics(spark: SparkSession, root: str, topic_counts=(20, 30, 40), iterations=(5, 10, 20),
+                            seed: int = 42) -> DataFrame:
+    """How far topic models converge by number of topics and of iterations, to choose both before the topic job."""
+
+    def build(folder: str) -> None:
+        terms = [r["term"] for r in vocabulary_stage(spark, root).orderBy("term_id").collect()]
+        fits = tp.convergence(tp.vectorize(documents_stage(spark, root), terms), topic_counts, iterations, seed)
+        spark.createDataFrame(fits, "k int, iterations int, n_docs long, n_tokens long, log_perplexity double"
+                              ).write.mode("overwrite").parquet(folder)
+
+    key = [stages.input_key(root, _KEY_TABLES), topic_counts, iterations, seed]
+    fits = stages.cached_stage(spark, "topic_fits", key, build, spark.read.parquet)
+    fewer = F.lag("log_perplexity").over(Window.partitionBy("k").orderBy("iterations"))
+    return fits.withColumn("improvement", fewer - F.col("log_perplexity"))

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import hashlib
+import inspect
 import json
 import os
+import re
 import tempfile
 import zipfile
+from collections.abc import Callable
 from functools import cache
+from types import CodeType, FunctionType, ModuleType
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import DataType
 
 _SHIPPED_ATTR = "_crawlframe_shipped"
 
@@ -74,14 +79,50 @@ def input_signature(path: str) -> list:
 
 
 @cache
-def code_version() -> str:
-    """Digest of this package's sources, so that a changed job never takes an older one's output."""
-    digest = hashlib.sha1()
-    for folder, _, files in sorted(os.walk(os.path.dirname(os.path.abspath(__file__)))):
-        for name in sorted(f for f in files if f.endswith(".py")):
-            with open(os.path.join(folder, name), "rb") as source:
-                digest.update(source.read())
-    return digest.hexdigest()
+def _source(code) -> str:
+    return inspect.getsource(code)
+
+
+def _names(code: CodeType) -> set[str]:
+    """Global and attribute names in ``code``, functions defined within it included."""
+    return set(code.co_names).union(*(_names(c) for c in code.co_consts if isinstance(c, CodeType)))
+
+
+def code_version(function: Callable) -> str:
+    """Digest of what ``function`` runs of this package: its own code, and all functions, classes and constants that it reaches.
+
+    A stage named by it is built anew when its own code changes, and kept when other code does.
+    """
+    package = __name__.partition(".")[0]
+    found, todo, seen = set(), [function], set()
+    while todo:
+        item = todo.pop()
+        if isinstance(item, (str, bytes, int, float, bool, DataType, type(None))):
+            found.add(repr(item))
+        elif isinstance(item, re.Pattern):
+            found.add(repr((item.pattern, item.flags)))
+        elif isinstance(item, dict):
+            todo += [*item, *item.values()]
+        elif isinstance(item, (list, tuple, set, frozenset)):
+            todo += item
+        elif (getattr(item, "__module__", None) or "").partition(".")[0] != package or id(item) in seen:
+            continue
+        elif isinstance(item, type):
+            seen.add(id(item))
+            found.add(_source(item))
+            todo += [v for v in vars(item).values() if isinstance(v, FunctionType)]
+        elif isinstance(inner := inspect.unwrap(item), FunctionType):
+            seen.add(id(item))
+            if inner.__code__.co_filename.startswith("<"):  # a generated method, which has no source of its own
+                continue
+            found.add(_source(inner.__code__))
+            names, known = _names(inner.__code__), inner.__globals__
+            for value in (known[n] for n in names if n in known):
+                todo += [vars(value)[n] for n in names if n in vars(value)] if isinstance(value, ModuleType) else [value]
+            todo += [c.cell_contents for c in inner.__closure__ or () if callable(c.cell_contents)] + list(inner.__defaults__ or ())
+        else:  # an object, such as a set of limits
+            todo.append(type(item))
+    return hashlib.sha1("\0".join(sorted(found)).encode("utf-8")).hexdigest()
 
 
 def ship_package(spark: SparkSession) -> None:

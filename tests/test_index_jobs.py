@@ -15,6 +15,7 @@ SQL_CHECKED = [
     (index_jobs.url_parts, index_jobs.URL_PARTS_SQL),
     (index_jobs.latest_capture_per_url, index_jobs.LATEST_CAPTURE_PER_URL_SQL),
     (index_jobs.index_tld_volume_by_subset, index_jobs.INDEX_TLD_VOLUME_BY_SUBSET_SQL),
+    (index_jobs.redirect_targets, index_jobs.REDIRECT_TARGETS_SQL),
     (index_jobs.crawl_index_summary, index_jobs.CRAWL_INDEX_SUMMARY_SQL),
     (index_jobs.status_mix_by_crawl, index_jobs.STATUS_MIX_BY_CRAWL_SQL),
     (index_jobs.mime_type_mix, index_jobs.MIME_TYPE_MIX_SQL),
@@ -113,43 +114,6 @@ def test_approximations_within_bounds(spark, sf001):
     assert top.groupBy("crawl").count().agg(F.max("count")).collect()[0][0] <= 20
 
 
-def test_range_fetch_over_https_with_fake_connection():
-    from crawlframe.operators.archive import HttpStore
-
-    blob = bytes(range(256)) * 4
-
-    class Resp:
-        def __init__(self, status, body):
-            self.status, self._body = status, body
-
-        def read(self):
-            return self._body
-
-    class FakeConn:
-        """Stands in for an HTTPS connection; serves one made-up file."""
-
-        def __init__(self, host, timeout):
-            self.last = None
-
-        def request(self, method, path, headers):
-            self.last = (path, headers["Range"])
-
-        def getresponse(self):
-            path, rng = self.last
-            if not path.endswith("/f.warc.gz"):
-                return Resp(404, b"")
-            a, b = (int(x) for x in rng.split("=")[1].split("-"))
-            return Resp(206, blob[a:b + 1])
-
-        def close(self):
-            pass
-
-    store = HttpStore("https://data.example.org/base", connect=FakeConn)
-    assert store.read("f.warc.gz", 10, 5) == (blob[10:15], None)
-    assert store.read("g.warc.gz", 0, 5) == (None, "missing file")
-    assert store.read("f.warc.gz", 1020, 10) == (None, "short read")
-
-
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_archive_contiguity_matches_ordered_check(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"

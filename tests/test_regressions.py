@@ -9,6 +9,7 @@ from crawlframe.functions import html, urls, warc
 from crawlframe.operators import cdx, index, index_stats
 from crawlframe.plans import archive_jobs, curation
 from crawlframe import schemas
+from crawlframe.sources import versions
 
 
 def response(body: bytes, headers: bytes = b"") -> bytes:
@@ -78,7 +79,7 @@ def test_merging_moves_a_page_whose_language_changed(spark, tmp_path):
         return spark.range(1).select(*[F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in schemas.CURATED.fields])
 
     table = str(tmp_path / "curated")
-    page("1", "fr").union(page("1", "fr", "B")).write.partitionBy("crawl", "tld", "lang").parquet(table)
+    versions.replace_crawls(page("1", "fr").union(page("1", "fr", "B")), table, ["crawl", "tld", "lang"])
     for _ in range(2):
         curation.merge_curated(spark, table, page("2", "en"))
-        assert sorted((r.crawl, r.lang) for r in curation.read_curated(spark, table).collect()) == [("A", "en"), ("B", "fr")]
+        assert sorted((r.crawl, r.lang) for r in versions.read(spark, table, schemas.CURATED).collect()) == [("A", "en"), ("B", "fr")]
