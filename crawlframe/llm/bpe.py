@@ -77,7 +77,7 @@ def encode(docs: DataFrame, definition: str, finish: Callable[[pa.Table], pa.Tab
     space. The ids are those of encoding each whole text without added special
     tokens; special tokens written out in a text are read as such. Null and empty texts
     give an empty array. Repeated rows are kept. A column of ``docs`` named ``ids`` is
-    replaced. ``docs`` must be a stored table, as it is read twice. ``finish``, with the ``schema`` of
+    replaced. ``finish``, with the ``schema`` of
     what it returns, changes each encoded block of rows before it leaves its task.
     """
     docs = docs.drop("ids")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, a few at a time, so that what is worked out for them stays small."""
+    for batch in batches:
+        yield from (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
+    pa.default_memory_pool().release_unused()  # the worker process lives on and serves other stages
+
+
 def fold(doc_id: Column | str, folds: int) -> Column:
     """Fold number of a document: CRC-32 of its id written as text, modulo ``folds``."""
     col = F.col(doc_id) if isinstance(doc_id, str) else doc_id

@@ -182,13 +182,13 @@ def score_texts(docs: DataFrame, held_out: str, weights: dict[bytes, float], rou
     (the lattice model) and ``train_tokens``. ``weights`` gives the vocabulary's pieces and log weights,
     fitted in ``rounds`` passes. Null texts are empty: one end token. Rows with a null ``held_out`` are
     not learned from. Without training rows the vocabulary's own weights score. Columns of ``docs`` with
-    the names of results are replaced. ``docs`` must be a stored table, as it is read twice.
+    the names of results are replaced.
     """
     docs = docs.drop("n_tokens", "n_known", "base_score", "score", "train_tokens")
     counted = F.coalesce(~F.col(held_out), F.lit(False))
     ends = docs.where(counted).count()
-    table = word_table.WordTable(docs, split_words)
-    asked = corpus.saved(table.requests(counted))
+    table = word_table.WordTable(docs, split_words, counted)
+    asked = corpus.saved(table.requests())
     total = distinct = 0
     for _ in range(max(1, rounds)):
         pieces = Pieces(weights)

@@ -106,7 +106,7 @@ class Sampler:
 
 def _sign(batches: Iterator[pa.RecordBatch], weights, sampler: Sampler):
     table = weights.value
-    for batch in batches:
+    for batch in corpus.slices(batches):
         keys = []
         for _, hashes, edges in tokens.spans(batch.column("text"), tokens.SPACED):
             for i in range(len(edges) - 1):
@@ -212,7 +212,7 @@ def split_links(texts: DataFrame, weights) -> DataFrame:
 def _compare(batches: Iterator[pa.RecordBatch], weights, similarity: float):
     """Keep the pairs whose exact weighted Jaccard similarity is high enough."""
     table = weights.value
-    for batch in batches:
+    for batch in corpus.slices(batches):
         sides = []
         for name in ("text_a", "text_b"):
             sides.append([weighted_shingles(hashes[edges[i]:edges[i + 1]], table)

@@ -187,8 +187,10 @@ def _document_frequency(batches: Iterator[pa.RecordBatch], terms: list[bytes]):
 
 def fit(docs: DataFrame, labels: DataFrame, per_label: int = 3000, k: int = 15) -> ToxicityModel:
     """Learn from about ``per_label`` labelled texts of either kind; weights come from all texts."""
-    rows = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id").where("text is not null")
-    sample = labelled_sample(rows, "toxic", "doc_id", per_label).toArrow().sort_by("doc_id")
+    known = docs.where("text is not null").select("doc_id").join(labels.select("doc_id", "toxic"), "doc_id")
+    chosen = labelled_sample(known, "toxic", "doc_id", per_label)  # a bounded number of rows, without their texts
+    sample = docs.select("doc_id", "text").where("text is not null").join(
+        F.broadcast(chosen.distinct()), "doc_id").toArrow().sort_by("doc_id")
     toxic = np.array([bool(y) for y in sample.column("toxic").to_pylist()], float)
     texts = [term_counts(t) for t in sample.column("text").to_pylist()]
     different = without_near_copies(sample.column("text"), toxic)
@@ -212,7 +214,7 @@ def toxicity_of(text: Column, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("struct<score:double,evidence:array<struct<doc_id:bigint,cosine:double,toxic:int>>>")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([dict(zip(("score", "evidence"), model.score(t))) for t in texts.to_pylist()], kind)
+        return pa.array([dict(zip(("score", "evidence"), model.score(t.as_py()))) for t in texts], kind)
 
     return score(text)
 

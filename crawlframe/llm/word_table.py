@@ -20,9 +20,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crawlframe.llm import corpus
+
 #: A block ends with the text that takes it past this many bytes.
-BLOCK_BYTES = 16 << 20
-_CHANGED = "the documents changed between two readings; store them as a table first"
+BLOCK_BYTES = 8 << 20
+_COUNTED = "_counted"
 REQUESTS = "bucket int, block long, words binary, counts binary"
 
 
@@ -66,19 +68,24 @@ def _by_bucket(words, buckets: int) -> dict[int, list[bytes]]:
     return asked
 
 
+def _rows(packed: bytes) -> pa.Table:
+    return pa.ipc.open_stream(unpack(packed)).read_all()
+
+
 def _ask(batches, split: Callable[[bytes], list[bytes]], buckets: int):
-    for block, rows in _blocks(batches):
-        counts: Counter = Counter()
-        for text, counted in zip(_texts(rows), rows.column("counted").to_pylist()):
-            if counted:
-                counts.update(split(text))
-            else:
-                counts.update(dict.fromkeys(split(text), 0))
-        for bucket, words in _by_bucket(counts, buckets).items():
-            numbers = np.fromiter(map(counts.__getitem__, words), np.int64, len(words))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([bucket], pa.int32()), pa.array([block]), pa.array([pack(b"\n".join(words))]),
-                 pa.array([pack(numbers.tobytes())])], ["bucket", "block", "words", "counts"])
+    for batch in batches:
+        for block, packed in zip(*batch.columns):
+            rows, counts = _rows(packed.as_py()), Counter()
+            for text, counted in zip(_texts(rows), rows.column(_COUNTED).to_pylist()):
+                if counted:
+                    counts.update(split(text))
+                else:
+                    counts.update(dict.fromkeys(split(text), 0))
+            for bucket, words in _by_bucket(counts, buckets).items():
+                numbers = np.fromiter(map(counts.__getitem__, words), np.int64, len(words))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([bucket], pa.int32()), pa.array([block.as_py()]), pa.array([pack(b"\n".join(words))]),
+                     pa.array([pack(numbers.tobytes())])], ["bucket", "block", "words", "counts"])
 
 
 def bucket_words(requests: pa.Table) -> tuple[list[bytes], np.ndarray, list[np.ndarray]]:
@@ -107,23 +114,21 @@ def _pack_rows(batches):
 class WordTable:
     """The distinct words of ``docs``, a table with ``text``.
 
-    ``split`` turns UTF-8 text into words without line feeds. ``docs`` is read twice, so it must be a stored
-    table; if a block comes out differently the second time, the job fails instead of
-    giving wrong results.
+    ``split`` turns UTF-8 text into words without line feeds. ``counted`` tells whose words are counted, by
+    default every row's. The blocks are stored once and both the questions and the result come from them, so
+    a lost executor or another number of tasks can't part a question from its text.
     """
 
-    def __init__(self, docs: DataFrame, split: Callable[[bytes], list[bytes]]):
-        self.docs, self.split = docs, split
-        self.buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def requests(self, counted: Column | None = None) -> DataFrame:
-        """The distinct words of every block, by bucket of words.
+    def __init__(self, docs: DataFrame, split: Callable[[bytes], list[bytes]], counted: Column | None = None):
+        rows = docs.withColumn(_COUNTED, F.lit(True) if counted is None else counted)
+        self.packed, self.split = corpus.saved(rows.mapInArrow(_pack_rows, "block long, rows binary")), split
+        # a block asks for each of its words once, so a bucket holds a bounded share of a few blocks' words
+        self.buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), self.packed.count() // 32)
 
-        ``counts`` holds how often each word stands in the rows for which ``counted`` is true.
-        """
+    def requests(self) -> DataFrame:
+        """The distinct words of every block, by bucket of words; ``counts`` holds how often each stands in counted rows."""
         split, buckets = self.split, self.buckets
-        texts = self.docs.select("text", (F.lit(True) if counted is None else counted).alias("counted"))
-        return texts.mapInArrow(lambda b: _ask(b, split, buckets), REQUESTS)
+        return self.packed.mapInArrow(lambda b: _ask(b, split, buckets), REQUESTS)
 
     @staticmethod
     def once(requests: DataFrame, work: Callable[[pa.Table], pa.Table], schema) -> DataFrame:
@@ -143,19 +148,14 @@ class WordTable:
             found = dict(zip(right.column("bucket").to_pylist(), right.column("values").to_pylist()))
             parts = []
             for packed in left.column("rows").to_pylist():
-                rows = pa.ipc.open_stream(unpack(packed)).read_all()
+                rows = _rows(packed).drop_columns([_COUNTED])
                 words = dict.fromkeys(word for text in _texts(rows) for word in split(text))
                 index: dict[bytes, int] = {}
                 values = []
                 for bucket, asked in _by_bucket(words, buckets).items():
-                    if bucket not in found:
-                        raise ValueError(_CHANGED)
                     values.append((len(asked), unpack(found[bucket])))
                     index.update(zip(asked, range(len(index), len(index) + len(asked))))
                 parts.append(read(rows, index, values))
-            if not parts:
-                raise ValueError(_CHANGED)
             return pa.concat_tables(parts)
 
-        packed = self.docs.mapInArrow(_pack_rows, "block long, rows binary")
-        return packed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(meet, schema)
+        return self.packed.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(meet, schema)
