@@ -1,7 +1,7 @@
 """Toxicity of texts by their nearest labelled examples.
 
-Terms that set toxic examples apart form the vocabulary. Examples and texts are
-compared by the exact cosine of their TF-IDF weights over it. An inverted
+Examples and texts are compared by the exact cosine of their TF-IDF weights over all terms of the
+examples; those that set toxic examples apart weigh more. An inverted
 index keeps the examples in blocks with the largest weight of each term in each block,
 so blocks that cannot hold a near neighbour are never scored.
 """
@@ -9,7 +9,7 @@ so blocks that cannot hold a near neighbour are never scored.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,6 +24,12 @@ from crawlframe.llm.language_id import labelled_sample
 #: Words also count by their first bytes, which groups the forms of a word.
 START = 4
 BLOCK = 64
+#: Blocks that are scored before any is ruled out.
+FIRST_BLOCKS = 8
+#: A term of more than one in so many examples is a column.
+COMMON = 8
+#: How much more a term that tells toxic examples apart weighs.
+TELLING = 4.0
 _TABLE = bytes(int(c) or 32 for c in tokens.ALPHANUMERIC)
 
 
@@ -82,61 +88,104 @@ def telling_terms(texts: list[Counter], toxic: np.ndarray, least: float = 24.0)
     return sorted(found)
 
 
+def _runs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions from each start to its end, and which run each belongs to."""
+    lengths = ends - starts
+    run = np.repeat(np.arange(len(starts)), lengths)
+    return np.arange(len(run)) - (np.cumsum(lengths) - lengths - starts)[run], run
+
+
 @dataclass
 class Examples:
-    """Labelled examples in an inverted index of blocks."""
+    """Labelled examples in an inverted index of blocks.
+
+    ``idf`` gives every term's place and weight. The postings of a term are cut at blocks: ``cuts`` says where each part
+    begins, ``blocks`` which block it is of, ``tops`` its largest weight, and ``parts`` which parts are a term's. Terms of many
+    examples are columns of ``common`` instead, at the place that ``column`` gives; it is -1 for all others.
+    """
 
-    idf: dict[bytes, float]
+    terms: dict[bytes, int]
+    idf: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
-    postings: dict[bytes, tuple[np.ndarray, np.ndarray, np.ndarray]]  # examples, weights, block starts
-    tops: dict[bytes, np.ndarray]  # largest weight in each block
+    rows: np.ndarray
+    values: np.ndarray
+    cuts: np.ndarray
+    blocks: np.ndarray
+    tops: np.ndarray
+    parts: np.ndarray
+    common: np.ndarray
+    column: np.ndarray
 
     def weights(self, terms: Counter) -> dict[bytes, float]:
         """TF-IDF weights of a text, of length one."""
-        raw = {t: (1 + np.log(terms[t])) * w for t, w in self.idf.items() if t in terms}
-        length = np.sqrt(sum(w * w for w in raw.values()))
-        return {t: w / length for t, w in raw.items()}
+        found, weights = _weights(terms, self.terms, self.idf)
+        return dict(zip(found, weights.tolist()))
 
     @classmethod
     def build(cls, idf: dict[bytes, float], ids: list, toxic: np.ndarray, texts: list[Counter]) -> Examples:
-        index = cls(idf, np.zeros(0), np.zeros(0), {}, {})
-        vectors = [(index.weights(t), i, y) for t, i, y in zip(texts, ids, toxic)]
-        vectors = sorted((v for v in vectors if v[0]), key=lambda v: sorted(v[0].items(), key=lambda x: -x[1])[0][0])
-        index.ids, index.toxic = np.array([v[1] for v in vectors]), np.array([v[2] for v in vectors], float)
-        blocks = -(-len(vectors) // BLOCK)
-        for term in idf:
-            rows = np.array([n for n, v in enumerate(vectors) if term in v[0]], np.int64)
-            weights = np.array([vectors[n][0][term] for n in rows])
-            tops = np.zeros(blocks)
-            np.maximum.at(tops, rows // BLOCK, weights)
-            index.postings[term] = rows, weights, np.searchsorted(rows, np.arange(blocks + 1) * BLOCK)
-            index.tops[term] = tops
-        return index
+        places, weights = {t: i for i, t in enumerate(idf)}, np.fromiter(idf.values(), np.float64, len(idf))
+        vectors = [(dict(zip(*_weights(t, places, weights))), i, y) for t, i, y in zip(texts, ids, toxic)]
+        # examples with the same heaviest term are neighbours, so blocks hold few terms with much weight
+        vectors = sorted((v for v in vectors if v[0]), key=lambda v: max(v[0].items(), key=lambda x: (x[1], x[0]))[0])
+        sizes = np.fromiter((len(v[0]) for v in vectors), np.int64, len(vectors))
+        term = np.fromiter((places[t] for v in vectors for t in v[0]), np.int32, sizes.sum())
+        value = np.fromiter((w for v in vectors for w in v[0].values()), np.float32, len(term))
+        order = np.argsort(term, kind="stable")
+        row, term, value = np.repeat(np.arange(len(vectors), dtype=np.int32), sizes)[order], term[order], value[order]
+        column = np.full(len(idf), -1)
+        often = np.flatnonzero(np.bincount(term, minlength=len(idf)) * COMMON > len(vectors))
+        column[often] = np.arange(len(often))
+        common, in_column = np.zeros((len(often), len(vectors)), np.float32), column[term] >= 0
+        common[column[term[in_column]], row[in_column]] = value[in_column]
+        row, term, value = row[~in_column], term[~in_column], value[~in_column]
+        cuts = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(row // BLOCK, prepend=-1))
+        return cls(places, weights, np.array([v[1] for v in vectors]), np.array([v[2] for v in vectors], float),
+                   row, value, np.append(cuts, len(row)), row[cuts] // BLOCK,
+                   np.maximum.reduceat(value, cuts) if len(cuts) else value, np.searchsorted(term[cuts], np.arange(len(idf) + 1)),
+                   common, column)
 
     def nearest(self, query: dict[bytes, float], k: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the ``k`` most similar examples, exactly."""
+        """Rows and cosines of the ``k`` most similar examples, exactly.
+
+        The most promising blocks are scored first, then those that could still hold a nearer example.
+        """
         if not query or not len(self.ids):
             return np.zeros(0, np.int64), np.zeros(0)
-        bounds = sum(w * self.tops[t] for t, w in query.items())
-        rows, cosines, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= least:
-                break
-            scores = np.zeros(BLOCK)
-            for term, w in query.items():
-                at, weights, starts = self.postings[term]
-                part = slice(starts[block], starts[block + 1])
-                scores[at[part] - block * BLOCK] += w * weights[part]
-            hits = np.flatnonzero(scores)
-            hits = hits[hits + block * BLOCK != skip]
-            rows, cosines = np.append(rows, hits + block * BLOCK), np.append(cosines, scores[hits])
-            if len(rows) > k:
-                best = np.argsort(-cosines, kind="stable")[:k]
-                rows, cosines = rows[best], cosines[best]
-            least = cosines.min() if len(rows) == k else 0.0
-        best = np.argsort(-cosines, kind="stable")
-        return rows[best], cosines[best]
+        at = np.fromiter(map(self.terms.__getitem__, query), np.int64, len(query))
+        given = np.fromiter(query.values(), np.float64, len(query))
+        column = self.column[at]
+        often = np.zeros(len(self.common), np.float32)
+        often[column[column >= 0]] = given[column >= 0]
+        scores = (often @ self.common).astype(float)
+        part, run = _runs(self.parts[at], self.parts[at + 1])
+        weight, block = given[run], self.blocks[part]
+        starts = np.arange(0, len(scores), BLOCK)
+        bounds = np.maximum.reduceat(scores, starts) + np.bincount(block, weight * self.tops[part], len(starts))
+        scored, least = np.zeros(len(bounds), bool), 0.0
+        first = np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]
+        for chosen in (first, None):
+            now = np.zeros(len(bounds), bool)
+            now[np.flatnonzero(~scored & (bounds >= least - 1e-6)) if chosen is None else chosen] = True
+            scored |= now
+            some = now[block]
+            posting, of = _runs(self.cuts[part[some]], self.cuts[part[some] + 1])
+            scores += np.bincount(self.rows[posting], weight[some][of] * self.values[posting], len(scores))
+            if skip >= 0:
+                scores[skip] = 0
+            if len(scores) > k:
+                least = np.partition(scores, -k)[-k]
+        best = np.argsort(-scores, kind="stable")[:k]
+        best = best[scores[best] > 0]
+        return best, scores[best]
+
+
+def _weights(terms: Counter, places: dict[bytes, int], idf: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """The known terms of a text and their weights, of length one."""
+    found = [t for t in terms if t in places]
+    counts = np.fromiter(map(terms.__getitem__, found), np.float64, len(found))
+    raw = (1 + np.log(counts)) * idf[np.fromiter(map(places.__getitem__, found), np.int64, len(found))]
+    return found, raw / np.sqrt(max(raw @ raw, 1e-300))
 
 
 @dataclass
@@ -144,7 +193,7 @@ class ToxicityModel:
     examples: Examples
     k: int
     slope: tuple[float, float]
-    silent: float  # share of toxic texts among those without any telling term
+    silent: float  # for texts without any known term: the share of toxic examples
 
     def vote(self, query: dict[bytes, float], skip: int = -1) -> tuple[float, np.ndarray, np.ndarray]:
         """Votes for toxic less votes against, each weighted by closeness, of at most one."""
@@ -174,15 +223,31 @@ def _calibrate(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 
 
 def _document_frequency(batches: Iterator[pa.RecordBatch], terms: list[bytes]):
-    """How many texts of a task hold each term, and (as term -1) how many texts there are."""
-    place, counts, texts = {t: i for i, t in enumerate(terms)}, Counter(), 0
+    """How many texts of a task hold each term, and last how many texts there are, in parts."""
+    place, counts, texts = {t: i for i, t in enumerate(terms)}, np.zeros(len(terms) + 1), 0
     for batch in batches:
-        for text in batch.column("text").to_pylist():
-            counts.update(place[t] for t in term_counts(text).keys() & place.keys())
+        for text in batch.column("text"):
+            counts[[place[t] for t in term_counts(text.as_py()) if t in place]] += 1
             texts += 1
     counts[-1] = texts
-    yield pa.RecordBatch.from_arrays([pa.array(list(counts), pa.int64()), pa.array(list(counts.values()), pa.int64())],
-                                     ["term", "n"])
+    yield from corpus.vector_parts(counts).to_batches()
+
+
+def fit_examples(ids: list, texts: pa.Array, toxic: np.ndarray, frequency: Callable[[list[bytes]], np.ndarray], k: int = 15) -> ToxicityModel:
+    """Learn from labelled ``texts``; ``frequency`` tells how many documents hold each term and, last, how many there are."""
+    counted = [term_counts(t.as_py()) for t in texts]
+    different = without_near_copies(texts, toxic)
+    telling = set(telling_terms([counted[i] for i in different], toxic[different]))
+    terms = sorted(telling.union(*([t for t in c if not t.endswith(b"*")] for c in counted)))
+    found = frequency(terms)
+    idf = np.log((1 + found[-1]) / (1 + found[:-1])) + 1
+    weights = {t: float(w) * (TELLING if t in telling else 1.0) for t, w in zip(terms, idf)}
+    examples = Examples.build(weights, ids, toxic, counted)
+    model = ToxicityModel(examples, k, (4.0, 0.0), (toxic.sum() + 0.01) / (len(toxic) + 1))
+    by_id = dict(zip(ids, counted))
+    votes = [model.vote(examples.weights(by_id[i]), skip=n)[0] for n, i in enumerate(examples.ids.tolist())]
+    model.slope = _calibrate(np.array(votes), examples.toxic) if votes else model.slope
+    return model
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_label: int = 3000, k: int = 15) -> ToxicityModel:
@@ -191,20 +256,13 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 3000, k: int = 15)
     chosen = labelled_sample(known, "toxic", "doc_id", per_label)  # a bounded number of rows, without their texts
     sample = docs.select("doc_id", "text").where("text is not null").join(
         F.broadcast(chosen.distinct()), "doc_id").toArrow().sort_by("doc_id")
+
+    def frequency(terms: list[bytes]) -> np.ndarray:
+        parts = docs.select("text").mapInArrow(lambda b: _document_frequency(b, terms), corpus.PARTS)
+        return corpus.summed_vector(parts, len(terms) + 1)
+
     toxic = np.array([bool(y) for y in sample.column("toxic").to_pylist()], float)
-    texts = [term_counts(t) for t in sample.column("text").to_pylist()]
-    different = without_near_copies(sample.column("text"), toxic)
-    terms = telling_terms([texts[i] for i in different], toxic[different])
-    counts = {r["term"]: r["n"] for r in docs.select("text").mapInArrow(
-        lambda b: _document_frequency(b, terms), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
-    idf = {t: float(np.log((1 + counts.get(-1, 0)) / (1 + counts.get(i, 0))) + 1) for i, t in enumerate(terms)}
-    examples = Examples.build(idf, sample.column("doc_id").to_pylist(), toxic, texts)
-    silent = [y for t, y in zip(texts, toxic) if not t.keys() & idf.keys()]
-    model = ToxicityModel(examples, k, (4.0, 0.0), (sum(silent) + 0.01) / (len(silent) + 1))
-    by_id = dict(zip(sample.column("doc_id").to_pylist(), texts))
-    votes = [model.vote(examples.weights(by_id[i]), skip=n)[0] for n, i in enumerate(examples.ids.tolist())]
-    model.slope = _calibrate(np.array(votes), examples.toxic) if votes else model.slope
-    return model
+    return fit_examples(sample.column("doc_id").to_pylist(), sample.column("text"), toxic, frequency, k)
 
 
 def toxicity_of(text: Column, model: ToxicityModel) -> Column:
@@ -223,8 +281,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.7, p
     """``docs`` with ``score`` (0 to 1), ``predicted`` (1 from ``threshold`` on) and ``evidence``.
 
     ``labels`` holds ``doc_id`` and ``toxic`` of the rows to learn from; null labels and null
-    texts are left out. Texts without any telling term, empty and null texts get the share of toxic
-    labels among such examples. Without labels every text scores near 0. Columns of ``docs``
+    texts are left out. Texts without any term of the examples, empty and null texts get the share of toxic
+    examples. Without labels every text scores near 0. Columns of ``docs``
     with the names of results are replaced; repeated rows get equal results.
     """
     model = fit(docs, labels, per_label)
