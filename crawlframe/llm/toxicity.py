@@ -119,13 +119,13 @@ class Examples:
 
     def weights(self, terms: Counter) -> dict[bytes, float]:
         """TF-IDF weights of a text, of length one."""
-        found, weights = _weights(terms, self.terms, self.idf)
+        found, _, weights = _weights(terms, self.terms, self.idf)
         return dict(zip(found, weights.tolist()))
 
     @classmethod
     def build(cls, idf: dict[bytes, float], ids: list, toxic: np.ndarray, texts: list[Counter]) -> Examples:
         places, weights = {t: i for i, t in enumerate(idf)}, np.fromiter(idf.values(), np.float64, len(idf))
-        vectors = [(dict(zip(*_weights(t, places, weights))), i, y) for t, i, y in zip(texts, ids, toxic)]
+        vectors = [(dict(zip(*_weights(t, places, weights)[::2])), i, y) for t, i, y in zip(texts, ids, toxic)]
         # examples with the same heaviest term are neighbours, so blocks hold few terms with much weight
         vectors = sorted((v for v in vectors if v[0]), key=lambda v: max(v[0].items(), key=lambda x: (x[1], x[0]))[0])
         sizes = np.fromiter((len(v[0]) for v in vectors), np.int64, len(vectors))
@@ -150,14 +150,22 @@ class Examples:
 
         The most promising blocks are scored first, then those that could still hold a nearer example.
         """
-        if not query or not len(self.ids):
-            return np.zeros(0, np.int64), np.zeros(0)
         at = np.fromiter(map(self.terms.__getitem__, query), np.int64, len(query))
-        given = np.fromiter(query.values(), np.float64, len(query))
-        column = self.column[at]
-        often = np.zeros(len(self.common), np.float32)
-        often[column[column >= 0]] = given[column >= 0]
-        scores = (often @ self.common).astype(float)
+        return next(self.nearest_of([(at, np.fromiter(query.values(), np.float64, len(query)))], k, skip))
+
+    def nearest_of(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int, skip: int = -1) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``nearest`` for several texts, each given by its terms' places and weights; common terms are scored together."""
+        often = np.zeros((len(queries), len(self.common)), np.float32)
+        for i, (at, given) in enumerate(queries):
+            column = self.column[at]
+            often[i, column[column >= 0]] = given[column >= 0]
+        for (at, given), scores in zip(queries, often @ self.common):
+            yield self._best(at, given, scores.astype(float), k, skip)
+
+    def _best(self, at: np.ndarray, given: np.ndarray, scores: np.ndarray, k: int, skip: int) -> tuple[np.ndarray, np.ndarray]:
+        """Add the other terms to the ``scores`` of the common ones, block by block."""
+        if not len(at) or not len(scores):
+            return np.zeros(0, np.int64), np.zeros(0)
         part, run = _runs(self.parts[at], self.parts[at + 1])
         weight, block = given[run], self.blocks[part]
         starts = np.arange(0, len(scores), BLOCK)
@@ -175,17 +183,18 @@ class Examples:
                 scores[skip] = 0
             if len(scores) > k:
                 least = np.partition(scores, -k)[-k]
-        best = np.argsort(-scores, kind="stable")[:k]
-        best = best[scores[best] > 0]
+        best = np.flatnonzero(scores >= max(least, 1e-12))
+        best = best[np.argsort(-scores[best], kind="stable")[:k]]
         return best, scores[best]
 
 
-def _weights(terms: Counter, places: dict[bytes, int], idf: np.ndarray) -> tuple[list[bytes], np.ndarray]:
-    """The known terms of a text and their weights, of length one."""
+def _weights(terms: Counter, places: dict[bytes, int], idf: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """The known terms of a text, their places, and their weights, of length one."""
     found = [t for t in terms if t in places]
     counts = np.fromiter(map(terms.__getitem__, found), np.float64, len(found))
-    raw = (1 + np.log(counts)) * idf[np.fromiter(map(places.__getitem__, found), np.int64, len(found))]
-    return found, raw / np.sqrt(max(raw @ raw, 1e-300))
+    at = np.fromiter(map(places.__getitem__, found), np.int64, len(found))
+    raw = (1 + np.log(counts)) * idf[at]
+    return found, at, raw / np.sqrt(max(raw @ raw, 1e-300))
 
 
 @dataclass
@@ -195,22 +204,24 @@ class ToxicityModel:
     slope: tuple[float, float]
     silent: float  # for texts without any known term: the share of toxic examples
 
-    def vote(self, query: dict[bytes, float], skip: int = -1) -> tuple[float, np.ndarray, np.ndarray]:
-        """Votes for toxic less votes against, each weighted by closeness, of at most one."""
-        rows, cosines = self.examples.nearest(query, self.k, skip)
+    def vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
+        """Votes for toxic less votes against of the nearest examples, each weighted by closeness, of at most one."""
         closeness = 1 / (1.05 - np.minimum(cosines, 1))
         votes = closeness @ (2 * self.examples.toxic[rows] - 1) / (closeness.sum() + 1)
-        return float(votes), rows, cosines
-
-    def score(self, text: str | None) -> tuple[float, list[dict]]:
-        """The probability of the label, and the nearest examples as evidence."""
-        query = self.examples.weights(term_counts(text))
-        if not query:
-            return self.silent, []
-        vote, rows, cosines = self.vote(query)
-        evidence = [{"doc_id": int(self.examples.ids[r]), "cosine": float(c), "toxic": int(self.examples.toxic[r])}
-                    for r, c in zip(rows[:3], cosines)]
-        return float(1 / (1 + np.exp(-self.slope[0] * vote - self.slope[1]))), evidence
+        return float(votes)
+
+    def scores(self, texts: pa.Array) -> Iterator[tuple[float, list[dict]]]:
+        """The probability of the label for every text, and its nearest examples as evidence."""
+        examples = self.examples
+        for start in range(0, len(texts), BLOCK):
+            queries = [_weights(term_counts(t.as_py()), examples.terms, examples.idf)[1:] for t in texts[start:start + BLOCK]]
+            for (at, _), (rows, cosines) in zip(queries, examples.nearest_of(queries, self.k)):
+                if not len(at):
+                    yield self.silent, []
+                    continue
+                evidence = [{"doc_id": int(examples.ids[r]), "cosine": float(c), "toxic": int(examples.toxic[r])}
+                            for r, c in zip(rows[:3], cosines)]
+                yield float(1 / (1 + np.exp(-self.slope[0] * self.vote(rows, cosines) - self.slope[1]))), evidence
 
 
 def _calibrate(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -245,7 +256,7 @@ def fit_examples(ids: list, texts: pa.Array, toxic: np.ndarray, frequency: Calla
     examples = Examples.build(weights, ids, toxic, counted)
     model = ToxicityModel(examples, k, (4.0, 0.0), (toxic.sum() + 0.01) / (len(toxic) + 1))
     by_id = dict(zip(ids, counted))
-    votes = [model.vote(examples.weights(by_id[i]), skip=n)[0] for n, i in enumerate(examples.ids.tolist())]
+    votes = [model.vote(*examples.nearest(examples.weights(by_id[i]), k, skip=n)) for n, i in enumerate(examples.ids.tolist())]
     model.slope = _calibrate(np.array(votes), examples.toxic) if votes else model.slope
     return model
 
@@ -272,7 +283,7 @@ def toxicity_of(text: Column, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("struct<score:double,evidence:array<struct<doc_id:bigint,cosine:double,toxic:int>>>")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([dict(zip(("score", "evidence"), model.score(t.as_py()))) for t in texts], kind)
+        return pa.array([dict(zip(("score", "evidence"), found)) for found in model.scores(texts)], kind)
 
     return score(text)
 
