@@ -117,6 +117,25 @@ def text_blocks(records: DataFrame, stop_words: Sequence[str]) -> DataFrame:
 
 # --- Curation ----------------------------------------------------------------------
 
+#: What a curated row says about the page itself, whenever it was captured.
+CONTENT = ("status", "lang", "title", "text", "outlinks", "digest")
+SAME_PAGE = ["url", "content_digest"]
+
+
+def changed(pointers: DataFrame, ready: DataFrame) -> DataFrame:
+    """The ``pointers`` whose page, by ``url`` and ``content_digest``, is not among the ``ready`` curated rows."""
+    return pointers.join(ready.select(SAME_PAGE), SAME_PAGE, "left_anti")
+
+
+def unchanged(pointers: DataFrame, ready: DataFrame) -> DataFrame:
+    """Curated rows of all other ``pointers``, taken from the latest row of the same page in ``ready``."""
+    order = F.struct("timestamp", "warc_filename", "offset")
+    latest = (ready.join(pointers.select(SAME_PAGE), SAME_PAGE, "left_semi")
+              .groupBy(SAME_PAGE).agg(F.max_by(F.struct(*CONTENT), order).alias("page")))
+    found = pointers.join(latest, SAME_PAGE).select(*pointers.columns, "page.*", F.lit(None).cast("string").alias("parse_errors"))
+    return found.select(*schemas.CURATED_COLUMNS)
+
+
 def with_records(pointers: DataFrame, records: DataFrame) -> DataFrame:
     """Every pointer with the ``record`` stored under exactly its file, offset and length, or null.
 

@@ -128,6 +128,15 @@ def curated_location(spark: SparkSession, root: str) -> str:
     return stages.built_stage(spark, "curated", stages.input_key(root, CURATION_TABLES), build)
 
 
+def crawl_location(spark: SparkSession, root: str, crawl: str) -> str:
+    """Folder of the curated pages of one crawl, built once per input."""
+
+    def build(folder: str) -> None:
+        curate_pointers(spark, root, index_pointers_for_curation(spark, root, crawl), folder)
+
+    return stages.built_stage(spark, "curated_crawl", [stages.input_key(root, CURATION_TABLES), crawl], build)
+
+
 def curated_stage(spark: SparkSession, root: str) -> DataFrame:
     return read_curated(spark, curated_location(spark, root))
 
@@ -195,12 +204,7 @@ def recurated_crawls(spark: SparkSession, root: str, table: str, old: str = "CRA
 
     The old crawl comes first, then the new crawl's early captures, then the whole new crawl with one row per page, twice.
     """
-
-    def build(folder: str) -> None:
-        curate_pointers(spark, root, index_pointers_for_curation(spark, root, old), folder)
-
-    folder = stages.built_stage(spark, "curated_crawl", [stages.input_key(root, CURATION_TABLES), old], build)
-    versions.commit(spark, table, {old: [folder]})
+    versions.commit(spark, table, {old: [crawl_location(spark, root, old)]})
     yield
     early, late = _split_crawl(spark, root, new, split_at)
     versions.replace_crawls(early, table, CURATED_PARTITIONS, [new])
@@ -210,6 +214,31 @@ def recurated_crawls(spark: SparkSession, root: str, table: str, old: str = "CRA
         yield
 
 
+DELTA_PAGES = T.StructType([*schemas.CURATED.fields, T.StructField("reused", T.BooleanType())])
+
+
+def curated_delta(spark: SparkSession, root: str, old: str = "CRAWL-2024-33", new: str = DEFAULT_CRAWL) -> DataFrame:
+    """Curate the ``new`` crawl, fetching only pages that changed since the ``old`` one; the rest take the earlier results.
+
+    The index tells by a page's content digest whether it changed. Both kinds of rows are written by crawl, TLD and
+    language, in folders of their own.
+    """
+
+    def build(folder: str) -> None:
+        place = ["warc_filename", "offset"]
+        digests = (tables.load_index(spark, root).where(F.col("content_digest").isNotNull())
+                   .groupBy("warc_filename", F.col("warc_record_offset").alias("offset"))
+                   .agg(F.min("content_digest").alias("content_digest")))
+        pointers = index_pointers_for_curation(spark, root, new).join(digests, place, "left")
+        ready = read_curated(spark, crawl_location(spark, root, old)).where(F.col("digest").isNotNull()).join(digests, place)
+        fresh = pages.changed(pointers, ready).select(*(f.name for f in schemas.POINTERS.fields))
+        curate_pointers(spark, root, fresh, f"{folder}/reused=false")
+        sinks.write_partitioned(pages.unchanged(pointers, ready), f"{folder}/reused=true", CURATED_PARTITIONS)
+
+    return stages.cached_stage(spark, "curated_delta", [stages.input_key(root, CURATION_TABLES), old, new], build,
+                               lambda folder: sinks.read_back(spark, folder, DELTA_PAGES))
+
+
 TIER_PAGES = T.StructType([T.StructField("tier", T.StringType()), *schemas.CURATED.fields])
 
 

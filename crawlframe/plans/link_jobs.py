@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crawlframe import schemas
-from crawlframe.operators import graph, links
+from crawlframe.operators import graph, links, redirects, regions
+from crawlframe.operators.index import DEFAULT_CRAWL
 from crawlframe.plans import stages
 from crawlframe.plans.curation import curated_stage
-from crawlframe.sources import sinks
+from crawlframe.sources import sinks, tables
 
 
 def link_hosts(spark: SparkSession, root: str) -> DataFrame:
@@ -35,6 +36,17 @@ def host_edges(spark: SparkSession, root: str) -> DataFrame:
     return links.host_edges(link_hosts(spark, root))
 
 
+def link_check(spark: SparkSession, root: str, crawl: str = DEFAULT_CRAWL) -> DataFrame:
+    """Which links of the curated pages are live or dead, redirects followed, by the captures of ``crawl``."""
+    captures = tables.load_index(spark, root).where(F.col("crawl") == crawl)
+    return redirects.check_links(link_hosts(spark, root), captures)
+
+
+def link_graph_regions(spark: SparkSession, root: str) -> DataFrame:
+    """The core of hosts that reach one another, the hosts that lead into it, and those reached from it."""
+    return regions.regions(host_edges(spark, root), "src_host", "dst_host").withColumnRenamed("node", "host")
+
+
 def page_link_stats(spark: SparkSession, root: str) -> DataFrame:
     return links.page_link_stats(curated_stage(spark, root))
 

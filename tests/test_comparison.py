@@ -3,10 +3,12 @@
 import math
 
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from crawlframe import schemas
 from crawlframe.operators import comparison, reports, topics
+from crawlframe.operators import pages as page_rows
 from crawlframe.plans import cdx_jobs, curation
 
 LINK = "http://{}/".format
@@ -69,3 +71,33 @@ def test_topic_fits_keep_their_bounds(spark):
     assert [fit[:4] for fit in fits] == [(k, n, 20, 70) for k in (2, 3) for n in (5, 20)]
     assert all(fit[4] >= least for fit in fits) and fits[1][4] <= 1.01 * fits[0][4]
     assert topics.convergence(vectors.limit(0), [2], [5]) == []
+
+
+def test_unchanged_pages_take_the_latest_earlier_result(spark):
+    pointers = (curated(spark, [("new", u, "9", "a", None, None, None) for u in ("same", "same", "edited", "unknown", "added")])
+                .withColumn("content_digest", F.when(F.col("url") != "unknown", F.concat("url", F.lit("2"))))
+                .select(*[f.name for f in schemas.POINTERS.fields], "content_digest"))
+    ready = curated(spark, [("old", "same", "1", "b", "first", "d1", []), ("old", "same", "2", "b", "second", "d2", ["x"]),
+                            ("old", "edited", "1", "b", "before", "d3", []), ("old", "unknown", "1", "b", "text", "d4", [])])
+    ready = ready.withColumn("content_digest", F.expr("CASE url WHEN 'same' THEN 'same2' WHEN 'edited' THEN 'edited1' END"))
+    assert sorted(r.url for r in page_rows.changed(pointers, ready).collect()) == ["added", "edited", "unknown"]
+    reused = page_rows.unchanged(pointers, ready)
+    assert reused.columns == schemas.CURATED_COLUMNS
+    assert [(r.crawl, r.url, r.timestamp, r.domain, r.text, r.digest, r.outlinks) for r in reused.collect()] == [
+        ("new", "same", "9", "a", "second", "d2", ["x"])] * 2
+
+
+def test_a_changed_crawl_is_curated_like_a_whole_one(spark, sf001):
+    delta, whole = curation.curated_delta(spark, sf001), curation.curated_pages(spark, sf001)
+    place = ["url", "crawl", "timestamp", "warc_filename", "offset", "length"]
+    assert delta.where("reused").count() > 0
+    assert delta.select(place).exceptAll(whole.select(place)).isEmpty() and delta.count() == whole.count()
+    assert delta.where("NOT reused").drop("reused").exceptAll(whole).isEmpty()
+
+
+def test_topics_shift_by_the_mean_of_each_crawl(spark):
+    rows = [("a", False, [1.0, 0.0]), ("a", False, [0.0, 1.0]), ("a", True, [1.0, 0.0]), (None, False, [0.5, 0.5]), (None, True, [0.5, 0.5]),
+            ("gone", False, [1.0, 0.0]), ("come", True, [1.0, 0.0])]
+    mixed = spark.createDataFrame([(d, n, Vectors.dense(m)) for d, n, m in rows], ["domain", "newer", "topicDistribution"])
+    assert {tuple(r)[:1] + tuple(r)[1:3] + (r.old_mixture[0], r.new_mixture[0], r.shift) for r in comparison.topic_shift(mixed).collect()} == {
+        ("a", 2, 1, 0.5, 1.0, 0.5), (None, 1, 1, 0.5, 0.5, 0.0)}
