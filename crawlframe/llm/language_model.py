@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from crawlframe.llm import corpus, tokens, word_table
 
-#: A longer run of bytes is cut into spans of this length, which pieces don't cross.
-SPAN = 192
+#: Words are worked through in parts of about this many bytes.
+PART_BYTES = 1 << 18
 DISCOUNT = 0.75
 _SLOTS = 20
 
@@ -81,35 +81,33 @@ def _sweep(values: np.ndarray, source: np.ndarray, target: np.ndarray, level: np
 
 
 def word_likelihoods(pieces: Pieces, words: list[bytes], counts: np.ndarray | None = None):
-    """Natural-log marginal probability of every word; with ``counts`` also the expected uses of every piece."""
+    """Natural-log marginal probability of every word; with ``counts`` also the expected uses of every piece.
+
+    Words of like length share a part, as the recursion takes one step for every byte of a part's longest word.
+    """
     log_p, expected = np.zeros(len(words)), np.zeros(len(pieces.strings))
-    for first in range(0, len(words), 20_000):
-        part = words[first:first + 20_000]
-        spans, owner = [], []
-        for i, word in enumerate(part):
-            text = b" " + word
-            for k in range(0, len(text), SPAN):
-                spans.append(text[k:k + SPAN])
-                owner.append(i)
-        owner = np.array(owner)
-        sizes = np.fromiter(map(len, spans), np.int64, len(spans))
-        begin = np.cumsum(sizes) - sizes
-        span_of = np.repeat(np.arange(len(spans)), sizes)
-        low, high, piece = pieces.arcs(np.frombuffer(b"".join(spans), np.uint8), span_of)
-        # a span of n bytes has n + 1 places, so places run ahead of bytes by one per span
-        span = span_of[low]
-        source, target, used = low + span, high + span, pieces.log_p[piece]
-        forward = np.full(sizes.sum() + len(spans), -np.inf)
-        forward[begin + np.arange(len(spans))] = 0
-        _sweep(forward, source, target, high - begin[span], used)
-        ends = begin + sizes + np.arange(len(spans))
-        log_p[first:first + len(part)] = np.bincount(owner, forward[ends], len(part))
+    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    by_length = np.argsort(lengths, kind="stable")
+    part_of = np.cumsum(lengths[by_length]) // PART_BYTES
+    for part in np.split(by_length, np.flatnonzero(np.diff(part_of)) + 1) if len(words) else []:
+        sizes = lengths[part]
+        begin, nth = np.cumsum(sizes) - sizes, np.arange(len(part))
+        word_of = np.repeat(nth, sizes)
+        low, high, piece = pieces.arcs(np.frombuffer(b"".join(b" " + words[i] for i in part), np.uint8), word_of)
+        # a word of n bytes has n + 1 places, so places run ahead of bytes by one per word
+        word = word_of[low]
+        source, target, used = low + word, high + word, pieces.log_p[piece]
+        forward = np.full(sizes.sum() + len(part), -np.inf)
+        forward[begin + nth] = 0
+        _sweep(forward, source, target, high - begin[word], used)
+        ends = begin + sizes + nth
+        log_p[part] = forward[ends]
         if counts is not None:
             backward = np.full(len(forward), -np.inf)
             backward[ends] = 0
-            _sweep(backward, target, source, begin[span] + sizes[span] - low, used)
-            share = np.exp(forward[source] + used + backward[target] - forward[ends][span])
-            expected += np.bincount(piece, share * counts[first + owner[span]], len(expected))
+            _sweep(backward, target, source, begin[word] + sizes[word] - low, used)
+            share = np.exp(forward[source] + used + backward[target] - forward[ends][word])
+            expected += np.bincount(piece, share * counts[part[word]], len(expected))
     return (log_p, expected) if counts is not None else log_p
 
 
