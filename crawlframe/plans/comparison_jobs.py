@@ -50,7 +50,7 @@ def domain_topic_shift(spark: SparkSession, root: str, k: int = 50, max_iter: in
         features.fit_vocabulary(features.term_stats(docs)).write.mode("overwrite").parquet(f"{folder}/vocabulary")
         vocabulary = spark.read.parquet(f"{folder}/vocabulary")
         terms = [r.term for r in vocabulary.orderBy("term_id").collect()]
-        vectors = topics.vectorize(docs, terms).where(F.size(F.unwrap_udt("features_vec")["indices"]) > 0).persist()
+        vectors = topics.spread(topics.vectorize(docs, terms)).where(F.size(F.unwrap_udt("features_vec")["indices"]) > 0).persist()
         try:
             model = topics.fit_lda(vectors, k, max_iter, seed)
             topics.topic_terms(topics.model_topics(model), vocabulary).write.mode("overwrite").parquet(f"{folder}/topics")
