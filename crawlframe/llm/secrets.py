@@ -2,8 +2,9 @@
 
 Every string that could be a secret is a candidate. Candidates that a pattern
 finds are labelled findings; a small convolutional network learns from them, with
-the text around them, and scores all other candidates. The threshold is the highest one that
-still finds the demanded share of held-back findings.
+the text around them, and scores all other candidates. It starts from a few of them and then learns from
+all, in parts that Spark deals to tasks. The threshold is the highest one that
+still finds the demanded share of all held-back findings.
 """
 
 from __future__ import annotations
@@ -33,6 +34,10 @@ BEFORE, INSIDE, AFTER = 20, 40, 8
 WIDTH = BEFORE + INSIDE + AFTER
 #: A filter sees this many characters; it slides over longer candidates in views that share one less.
 REACH = 5
+#: Candidates from which one task learns at a time.
+PART_ROWS = 20_000
+#: Outputs of the network are counted in steps of one part in so many.
+STEPS = 100
 _SYMBOLS = "abcdefghijklmnopqrstuvwxyz0123456789+/_.=-:\"'@ \n"
 _CODES = {c: i + 2 for i, c in enumerate(_SYMBOLS)}  # 0 is no character, 1 any other
 N_CODES = len(_SYMBOLS) + 3  # the last marks upper case
@@ -94,18 +99,30 @@ class CharacterNetwork:
     def fit(cls, codes: np.ndarray, found: np.ndarray, filters: int = 24, reach: int = REACH, rounds: int = 12, seed: int = 3):
         draw = np.random.default_rng(seed)
         net = cls(draw.normal(0, 0.2, (reach, N_CODES, filters)), np.zeros(filters), np.zeros(2 * filters + 1))
-        weights = [net.filters, net.bias, net.out]
+        net.learn(codes, found, draw, rounds)
+        return net
+
+    def learn(self, codes: np.ndarray, found: np.ndarray, draw: np.random.Generator, rounds: int) -> None:
+        """Go through all rows ``rounds`` times and change the weights."""
+        weights = [self.filters, self.bias, self.out]
         first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
         step = 0
         for _ in range(rounds):
             order = draw.permutation(len(codes))
             for at in range(0, len(codes), 64):
                 step += 1
-                for w, g, m, v in zip(weights, net._slopes(codes[order[at:at + 64]], found[order[at:at + 64]]), first, second):
+                for w, g, m, v in zip(weights, self._slopes(codes[order[at:at + 64]], found[order[at:at + 64]]), first, second):
                     m += 0.1 * (g - m)
                     v += 0.001 * (g * g - v)
                     w -= 0.01 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
-        return net
+
+    def weights(self) -> np.ndarray:
+        return np.concatenate([self.filters.ravel(), self.bias, self.out])
+
+    def with_weights(self, weights: np.ndarray) -> CharacterNetwork:
+        """A network of the same shape."""
+        filters, bias, out = np.split(weights.astype(float), np.cumsum([self.filters.size, self.bias.size]))
+        return CharacterNetwork(filters.reshape(self.filters.shape).copy(), bias.copy(), out.copy(), self.scale)
 
     def _respond(self, codes: np.ndarray):
         """The largest response of every filter around and inside the candidate, and where it was."""
@@ -138,13 +155,13 @@ class CharacterNetwork:
     def probabilities(self, codes: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.scale[0] * self.raw(codes) + self.scale[1], -30, 30)))
 
-    def calibrate(self, codes: np.ndarray, found: np.ndarray) -> None:
-        """Fit a logistic curve to held-back rows, so that outputs are probabilities."""
-        x = np.stack([self.raw(codes), np.ones(len(codes))], 1)
+    def calibrate(self, raw: np.ndarray, found: np.ndarray, rows: np.ndarray | float = 1.0) -> None:
+        """Fit a logistic curve to the ``raw`` outputs of held-back rows, so that outputs are probabilities; ``rows`` is how many have each."""
+        x = np.stack([raw, np.ones(len(raw))], 1)
         w = np.array([1.0, 0.0])
         for _ in range(25):
             p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-            w = w - np.linalg.solve((x.T * (p * (1 - p))) @ x + 0.1 * np.eye(2), x.T @ (p - found) + 0.1 * (w - [1.0, 0.0]))
+            w = w - np.linalg.solve((x.T * (rows * p * (1 - p))) @ x + 0.1 * np.eye(2), x.T @ (rows * (p - found)) + 0.1 * (w - [1.0, 0.0]))
         self.scale = float(w[0]), float(w[1])
 
 
@@ -155,10 +172,53 @@ def fit(codes: list[bytes], found: list[int], recall: float = 0.95) -> tuple[Cha
     if min(y[held].sum(), (1 - y[held]).sum(), y[~held].sum(), (1 - y[~held]).sum()) < 20:
         return None, 1.0
     network = CharacterNetwork.fit(x[~held], y[~held])
-    network.calibrate(x[held], y[held])
+    network.calibrate(network.raw(x[held]), y[held])
     return network, float(np.quantile(network.probabilities(x[held & (y == 1)]), 1 - recall, method="lower"))
 
 
+def learn_from_all(network: CharacterNetwork, rows: DataFrame, rounds: int = 2) -> CharacterNetwork:
+    """``network`` after learning from all ``rows`` (``codes`` and ``found``), ``rounds`` times.
+
+    In every round each part of the rows goes on from the same weights, and the results are averaged.
+    """
+    parts = F.lit(max(1, -(-rows.count() // PART_ROWS)))
+    dealt = rows.groupBy(F.pmod(F.xxhash64("codes"), parts).alias("part"))
+    for _ in range(rounds):
+        def learn(part: pa.Table) -> pa.Table:
+            part = part.sort_by([("codes", "ascending"), ("found", "ascending")])
+            codes = np.frombuffer(b"".join(part.column("codes").to_pylist()), np.uint8).reshape(-1, WIDTH)
+            found = part.column("found").to_numpy()
+            kinds = [np.flatnonzero(found == k) for k in (0, 1)]
+            # the rarer kind is repeated, so that both count alike
+            order = np.concatenate([np.resize(k, max(map(len, kinds))) for k in kinds if len(k)])
+            learned = network.with_weights(network.weights())
+            learned.learn(codes[order], found[order].astype(float), np.random.default_rng(3), 1)
+            return corpus.vector_parts(np.append(learned.weights(), 1.0))
+
+        total = corpus.summed_vector(dealt.applyInArrow(learn, corpus.PARTS), len(network.weights()) + 1)
+        network = network.with_weights(total[:-1] / total[-1])
+    return network
+
+
+def set_threshold(network: CharacterNetwork, held: DataFrame, recall: float) -> float:
+    """Calibrate ``network`` with all held-back rows, and the highest threshold that finds ``recall`` of the findings among them."""
+    def outputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = np.frombuffer(b"".join(batch.column("codes").to_pylist()), np.uint8).reshape(-1, WIDTH)
+            steps = np.floor(np.clip(network.raw(codes), -100, 100) * STEPS).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(steps), batch.column("found")], ["step", "found"])
+
+    # a bounded number of steps, however many rows there are
+    counted = held.select("codes", "found").mapInArrow(outputs, "step long, found int").groupBy("step", "found").count().toArrow().sort_by("step")
+    raw, found, rows = (counted.column(c).to_numpy().astype(float) for c in ("step", "found", "count"))
+    raw /= STEPS
+    shares = rows / np.where(found == 1, rows[found == 1].sum(), rows[found == 0].sum())
+    network.calibrate(raw, found, shares * rows.sum() / 2)
+    reached = np.cumsum(shares[found == 1][::-1])[::-1]
+    least = raw[found == 1][np.flatnonzero(reached >= recall - 1e-12)[-1]]
+    return float(1 / (1 + np.exp(-np.clip(network.scale[0] * least + network.scale[1], -30, 30))))
+
+
 def _add_learned(batches: Iterator[pa.RecordBatch], network: CharacterNetwork | None, threshold: float):
     """All spans of every row: the fixed ones and the candidates that pass the threshold."""
     kind = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.string()), ("end", pa.int32())]))
@@ -183,9 +243,9 @@ def find_secrets(docs: DataFrame, per_kind: int = 2500, recall: float = 0.95) ->
     """``docs`` without ``text``, with ``spans``: start, kind and end of every secret in code points.
 
     Kinds are ``assign`` (a value given to a password-like name), ``access`` (access key
-    ids), ``hex`` (long hexadecimal strings) and ``learned``. The network learns from the first view of about ``per_kind``
-    findings and as many other candidates, and must find ``recall`` of held-back findings. It judges the whole of every
-    candidate by its most telling view.
+    ids), ``hex`` (long hexadecimal strings) and ``learned``. The network starts from the first view of about ``per_kind``
+    findings and as many other candidates, then learns from those of all candidates but a quarter. It must find ``recall`` of all
+    findings in that quarter. It judges the whole of every candidate by its most telling view.
     Null and empty texts have no spans. Repeated rows get equal results. A column named
     ``spans`` is replaced. Few findings mean no network: the patterns alone decide.
     """
@@ -194,9 +254,14 @@ def find_secrets(docs: DataFrame, per_kind: int = 2500, recall: float = 0.95) ->
     scanned = corpus.saved(docs.mapInArrow(_scan, corpus.extended(
         rest, "fixed array<struct<start:int,kind:int,end:int>>, "
               "candidates array<struct<start:int,end:int,found:int,codes:binary>>")))
-    candidates = scanned.select(F.explode("candidates").alias("c")).select("c.found", F.substring("c.codes", 1, WIDTH).alias("codes")).distinct()
-    sample = labelled_sample(candidates, "found", "codes", per_kind).toArrow().sort_by("codes")
+    candidates = corpus.saved(scanned.select(F.explode("candidates").alias("c")).select(
+        "c.found", F.substring("c.codes", 1, WIDTH).alias("codes")).distinct())
+    held = F.pmod(F.xxhash64(F.lit(5), "codes"), F.lit(4)) == 0
+    sample = labelled_sample(candidates.where(~held), "found", "codes", per_kind).toArrow().sort_by("codes")
     network, threshold = fit(sample.column("codes").to_pylist(), sample.column("found").to_pylist(), recall)
+    if network and candidates.where(held).select("found").distinct().count() == 2:
+        network = learn_from_all(network, candidates.where(~held))
+        threshold = set_threshold(network, candidates.where(held), recall)
     return scanned.mapInArrow(lambda b: _add_learned(b, network, threshold), corpus.extended(
         rest, "spans array<struct<start:int,kind:string,end:int>>"))
 
