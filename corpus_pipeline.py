@@ -56,9 +56,7 @@ def no_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The ids of every text, and whether they decode to as many pieces."""
-    definition = bpe.read_definition()
-    encoded = bpe.encode(docs.select("doc_id", "text"), definition)
-    return bpe.decode(encoded, definition).select(
+    return bpe.encode_and_decode(docs.select("doc_id", "text"), bpe.read_definition()).select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.md5("decoded").alias("decoded_md5"))
 
 

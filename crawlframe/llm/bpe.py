@@ -119,6 +119,15 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
     return encoded.mapInArrow(lambda b: decode_batches(b, pieces), corpus.extended(encoded.schema, "decoded string"))
 
 
+def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
+    """``decode`` of ``encode``, in one worker per task: a second one would hold the vocabulary and the texts once more."""
+    pieces = piece_table(definition)
+    docs = docs.drop("ids", "decoded")
+    return encode(docs, definition,
+                  lambda encoded: pa.Table.from_batches(decode_batches(encoded.to_batches(max_chunksize=500), pieces)),
+                  corpus.extended(docs.drop("text").schema, "ids array<int>, decoded string"))
+
+
 def read_definition(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """A tokenizer definition from ``folder``, or from the folder in TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
