@@ -2,8 +2,7 @@
 
 Examples and texts are compared by the exact cosine of their TF-IDF weights over all terms of the
 examples; those that set toxic examples apart weigh more. An inverted
-index keeps the examples in blocks with the largest weight of each term in each block,
-so blocks that cannot hold a near neighbour are never scored.
+index lists the examples of each term, so a text costs only the terms that it shares with them.
 """
 
 from __future__ import annotations
@@ -11,6 +10,8 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,8 @@ from crawlframe.llm.language_id import labelled_sample
 
 #: Words also count by their first bytes, which groups the forms of a word.
 START = 4
+#: Texts that are scored together.
 BLOCK = 64
-#: Blocks that are scored before any is ruled out.
-FIRST_BLOCKS = 8
 #: A term of more than one in so many examples is a column.
 COMMON = 8
 #: How much more a term that tells toxic examples apart weighs.
@@ -42,6 +42,28 @@ def term_counts(text: str | None) -> Counter:
     return words
 
 
+def known_starts(terms: dict[bytes, int]) -> dict[bytes, int]:
+    """The starts of words among ``terms``, with their places."""
+    return {term[:-1]: place for term, place in terms.items() if term.endswith(b"*")}
+
+
+def known_counts(text: str | None, terms: dict[bytes, int], starts: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The places of a text's known terms and their ``term_counts``, without a step of Python for every word."""
+    words = Counter((text or "").encode().translate(_TABLE).split())
+
+    def column(values, kind=np.int64) -> np.ndarray:
+        return np.fromiter(values, kind, len(words))
+
+    at, counts = column(map(terms.get, words, repeat(-1))), column(words.values(), np.float64)
+    of = column(map(starts.get, map(itemgetter(slice(START)), words), repeat(-1)))
+    begun: Counter = Counter()
+    for i in np.flatnonzero((of >= 0) & (column(map(len, words)) > START + 1)):
+        begun[int(of[i])] += counts[i]
+    known = at >= 0
+    return (np.concatenate([at[known], np.fromiter(begun, np.int64, len(begun))]),
+            np.concatenate([counts[known], np.fromiter(begun.values(), np.float64, len(begun))]))
+
+
 def without_near_copies(texts: pa.Array, labels: np.ndarray, similarity: float = 0.8) -> list[int]:
     """Rows of ``texts`` without those that nearly repeat an earlier row of the same label.
 
@@ -97,10 +119,10 @@ def _runs(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 @dataclass
 class Examples:
-    """Labelled examples in an inverted index of blocks.
+    """Labelled examples in an inverted index.
 
-    ``idf`` gives every term's place and weight. The postings of a term are cut at blocks: ``cuts`` says where each part
-    begins, ``blocks`` which block it is of, ``tops`` its largest weight, and ``parts`` which parts are a term's. Terms of many
+    ``terms`` gives every term's place and ``idf`` its weight. ``rows`` and ``values`` hold the examples of each term and its weight in
+    them; ``cuts`` says where a term's begin. Terms of many
     examples are columns of ``common`` instead, at the place that ``column`` gives; it is -1 for all others.
     """
 
@@ -111,9 +133,6 @@ class Examples:
     rows: np.ndarray
     values: np.ndarray
     cuts: np.ndarray
-    blocks: np.ndarray
-    tops: np.ndarray
-    parts: np.ndarray
     common: np.ndarray
     column: np.ndarray
 
@@ -126,7 +145,7 @@ class Examples:
     def build(cls, idf: dict[bytes, float], ids: list, toxic: np.ndarray, texts: list[Counter]) -> Examples:
         places, weights = {t: i for i, t in enumerate(idf)}, np.fromiter(idf.values(), np.float64, len(idf))
         vectors = [(dict(zip(*_weights(t, places, weights)[::2])), i, y) for t, i, y in zip(texts, ids, toxic)]
-        # examples with the same heaviest term are neighbours, so blocks hold few terms with much weight
+        # examples with the same heaviest term are neighbours
         vectors = sorted((v for v in vectors if v[0]), key=lambda v: max(v[0].items(), key=lambda x: (x[1], x[0]))[0])
         sizes = np.fromiter((len(v[0]) for v in vectors), np.int64, len(vectors))
         term = np.fromiter((places[t] for v in vectors for t in v[0]), np.int32, sizes.sum())
@@ -139,17 +158,11 @@ class Examples:
         common, in_column = np.zeros((len(often), len(vectors)), np.float32), column[term] >= 0
         common[column[term[in_column]], row[in_column]] = value[in_column]
         row, term, value = row[~in_column], term[~in_column], value[~in_column]
-        cuts = np.flatnonzero(np.diff(term, prepend=-1) | np.diff(row // BLOCK, prepend=-1))
         return cls(places, weights, np.array([v[1] for v in vectors]), np.array([v[2] for v in vectors], float),
-                   row, value, np.append(cuts, len(row)), row[cuts] // BLOCK,
-                   np.maximum.reduceat(value, cuts) if len(cuts) else value, np.searchsorted(term[cuts], np.arange(len(idf) + 1)),
-                   common, column)
+                   row, value, np.searchsorted(term, np.arange(len(idf) + 1)), common, column)
 
     def nearest(self, query: dict[bytes, float], k: int, skip: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cosines of the ``k`` most similar examples, exactly.
-
-        The most promising blocks are scored first, then those that could still hold a nearer example.
-        """
+        """Rows and cosines of the ``k`` most similar examples, exactly."""
         at = np.fromiter(map(self.terms.__getitem__, query), np.int64, len(query))
         return next(self.nearest_of([(at, np.fromiter(query.values(), np.float64, len(query)))], k, skip))
 
@@ -163,26 +176,14 @@ class Examples:
             yield self._best(at, given, scores.astype(float), k, skip)
 
     def _best(self, at: np.ndarray, given: np.ndarray, scores: np.ndarray, k: int, skip: int) -> tuple[np.ndarray, np.ndarray]:
-        """Add the other terms to the ``scores`` of the common ones, block by block."""
+        """Add the other terms to the ``scores`` of the common ones."""
         if not len(at) or not len(scores):
             return np.zeros(0, np.int64), np.zeros(0)
-        part, run = _runs(self.parts[at], self.parts[at + 1])
-        weight, block = given[run], self.blocks[part]
-        starts = np.arange(0, len(scores), BLOCK)
-        bounds = np.maximum.reduceat(scores, starts) + np.bincount(block, weight * self.tops[part], len(starts))
-        scored, least = np.zeros(len(bounds), bool), 0.0
-        first = np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]
-        for chosen in (first, None):
-            now = np.zeros(len(bounds), bool)
-            now[np.flatnonzero(~scored & (bounds >= least - 1e-6)) if chosen is None else chosen] = True
-            scored |= now
-            some = now[block]
-            posting, of = _runs(self.cuts[part[some]], self.cuts[part[some] + 1])
-            scores += np.bincount(self.rows[posting], weight[some][of] * self.values[posting], len(scores))
-            if skip >= 0:
-                scores[skip] = 0
-            if len(scores) > k:
-                least = np.partition(scores, -k)[-k]
+        posting, of = _runs(self.cuts[at], self.cuts[at + 1])
+        scores += np.bincount(self.rows[posting], given[of] * self.values[posting], len(scores))
+        if skip >= 0:
+            scores[skip] = 0
+        least = np.partition(scores, -k)[-k] if len(scores) > k else 0.0
         best = np.flatnonzero(scores >= max(least, 1e-12))
         best = best[np.argsort(-scores[best], kind="stable")[:k]]
         return best, scores[best]
@@ -193,8 +194,13 @@ def _weights(terms: Counter, places: dict[bytes, int], idf: np.ndarray) -> tuple
     found = [t for t in terms if t in places]
     counts = np.fromiter(map(terms.__getitem__, found), np.float64, len(found))
     at = np.fromiter(map(places.__getitem__, found), np.int64, len(found))
+    return found, at, _scaled(at, counts, idf)
+
+
+def _scaled(at: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """TF-IDF weights of length one."""
     raw = (1 + np.log(counts)) * idf[at]
-    return found, at, raw / np.sqrt(max(raw @ raw, 1e-300))
+    return raw / np.sqrt(max(raw @ raw, 1e-300))
 
 
 @dataclass
@@ -212,9 +218,10 @@ class ToxicityModel:
 
     def scores(self, texts: pa.Array) -> Iterator[tuple[float, list[dict]]]:
         """The probability of the label for every text, and its nearest examples as evidence."""
-        examples = self.examples
+        examples, starts = self.examples, known_starts(self.examples.terms)
         for start in range(0, len(texts), BLOCK):
-            queries = [_weights(term_counts(t.as_py()), examples.terms, examples.idf)[1:] for t in texts[start:start + BLOCK]]
+            counted = (known_counts(t.as_py(), examples.terms, starts) for t in texts[start:start + BLOCK])
+            queries = [(at, _scaled(at, counts, examples.idf)) for at, counts in counted]
             for (at, _), (rows, cosines) in zip(queries, examples.nearest_of(queries, self.k)):
                 if not len(at):
                     yield self.silent, []
@@ -236,9 +243,10 @@ def _calibrate(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
 def _document_frequency(batches: Iterator[pa.RecordBatch], terms: list[bytes]):
     """How many texts of a task hold each term, and last how many texts there are, in parts."""
     place, counts, texts = {t: i for i, t in enumerate(terms)}, np.zeros(len(terms) + 1), 0
+    starts = known_starts(place)
     for batch in batches:
         for text in batch.column("text"):
-            counts[[place[t] for t in term_counts(text.as_py()) if t in place]] += 1
+            counts[known_counts(text.as_py(), place, starts)[0]] += 1
             texts += 1
     counts[-1] = texts
     yield from corpus.vector_parts(counts).to_batches()
