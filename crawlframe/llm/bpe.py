@@ -81,7 +81,7 @@ def encode(docs: DataFrame, definition: str, finish: Callable[[pa.Table], pa.Tab
     what it returns, changes each encoded block of rows before it leaves its task.
     """
     docs = docs.drop("ids")
-    table = word_table.WordTable(docs, bytes.split)
+    table = word_table.WordTable(docs, bytes.split, stored=False)
     answers = table.once(table.requests(), lambda t: _encode_bucket(t, definition),
                          "block long, bucket int, values binary")
 

@@ -116,14 +116,21 @@ class WordTable:
 
     ``split`` turns UTF-8 text into words without line feeds. ``counted`` tells whose words are counted, by
     default every row's. The blocks are stored once and both the questions and the result come from them, so
-    a lost executor or another number of tasks can't part a question from its text.
+    a lost executor or another number of tasks can't part a question from its text. Where one query holds both the
+    questions and the result, ``stored`` may be false: both then read one shuffle of the blocks, and the texts are written once, not twice.
     """
 
-    def __init__(self, docs: DataFrame, split: Callable[[bytes], list[bytes]], counted: Column | None = None):
+    def __init__(self, docs: DataFrame, split: Callable[[bytes], list[bytes]], counted: Column | None = None, stored: bool = True):
         rows = docs.withColumn(_COUNTED, F.lit(True) if counted is None else counted)
-        self.packed, self.split = corpus.saved(rows.mapInArrow(_pack_rows, "block long, rows binary")), split
+        packed, self.split = rows.mapInArrow(_pack_rows, "block long, rows binary"), split
+        if stored:
+            self.packed = corpus.saved(packed)
+            blocks = self.packed.count()
+        else:
+            self.packed = packed.repartition("block")
+            blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
         # a block asks for each of its words once, so a bucket holds a bounded share of a few blocks' words
-        self.buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), self.packed.count() // 32)
+        self.buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), blocks // 32)
 
     def requests(self) -> DataFrame:
         """The distinct words of every block, by bucket of words; ``counts`` holds how often each stands in counted rows."""
