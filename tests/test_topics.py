@@ -1,9 +1,10 @@
-"""Topic models: how documents are dealt to tasks."""
+"""Topic models and the curated pages they read: how rows are dealt to tasks, and what a fit reports."""
 
 from pyspark.sql import functions as F
 
 from crawlframe import schemas
 from crawlframe.operators import pages, topics
+from crawlframe.plans import curation
 
 
 def test_documents_of_one_file_are_dealt_to_all_cores(spark):
@@ -18,3 +19,15 @@ def test_few_bytes_of_records_are_parsed_by_many_tasks(spark):
     records = spark.createDataFrame([("a", i, 9, bytearray(b"damaged")) for i in range(80)], schemas.WARC_RECORDS)  # made up
     task = F.spark_partition_id().alias("task")
     assert pages.curate(pointers, records, []).select(task).distinct().count() == 2 * spark.sparkContext.defaultParallelism
+
+
+def test_most_pages_in_one_partition_are_written_by_many_tasks(spark):
+    rows = spark.range(400).selectExpr("concat('http://a.org/', id) AS url", "'a' AS warc_filename", "id AS offset", "'c' AS crawl", "'org' AS tld", "'en' AS lang")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # it would put these few rows together
+    spark.conf.set(merging, "false")
+    try:
+        dealt = curation.evenly_dealt(rows, curation.CURATED_PARTITIONS)
+        sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    finally:
+        spark.conf.unset(merging)
+    assert dealt.columns == rows.columns and sum(sizes) == 400 and max(sizes) < 300
