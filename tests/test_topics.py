@@ -31,3 +31,12 @@ def test_most_pages_in_one_partition_are_written_by_many_tasks(spark):
     finally:
         spark.conf.unset(merging)
     assert dealt.columns == rows.columns and sum(sizes) == 400 and max(sizes) < 300
+
+
+def test_records_are_not_broadcast(spark):
+    pointers = spark.createDataFrame([("http://a.org/", "a.org", "org", "c", "1", "a", i, 9) for i in range(9)], schemas.POINTERS)
+    records = spark.createDataFrame([("a", i, 9, bytearray(b"damaged")) for i in range(8)], schemas.WARC_RECORDS)  # made up
+    found = pages.with_records(pointers, records)
+    assert sum(r["record"] is None for r in found.collect()) == 1
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    assert "SortMergeJoin" in plan and "LeftOuter, BuildRight" not in plan
