@@ -40,3 +40,10 @@ def test_records_are_not_broadcast(spark):
     assert sum(r["record"] is None for r in found.collect()) == 1
     plan = found._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
     assert "SortMergeJoin" in plan and "LeftOuter, BuildRight" not in plan
+
+
+def test_log_perplexity_is_that_of_the_model(spark):
+    texts = [(i, [f"w{i * j % 17}" for j in range(1, 12)]) for i in range(60)]
+    vectors = topics.vectorize(spark.createDataFrame(texts, "doc_id long, filtered array<string>"), [f"w{i}" for i in range(17)])
+    model = topics.fit_lda(vectors, 4, 5)
+    assert abs(topics.log_perplexity(model, vectors, 60 * 11) - model.logPerplexity(vectors)) < 1e-4
