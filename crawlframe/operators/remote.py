@@ -20,6 +20,8 @@ TEMPORARY = frozenset((408, 425, 429, 500, 502, 503, 504))
 TIMEOUT_SECONDS = 60
 #: Ranges that start in one span of a file are read by one task.
 SPAN_BYTES = 256 << 20
+#: Fetched bytes are handed on together once there are this many.
+HELD_BYTES = 1 << 20
 
 #: Opens a connection to a base address; the rows to be read with it are there for stand-ins, which answer from them.
 Connect = Callable[[str, pa.RecordBatch], http.client.HTTPConnection]
@@ -99,6 +101,7 @@ def fetch(pointers: DataFrame, base: str, open_connection: Connect = connect, tr
         for batch in batches:
             archive = Archive(base, lambda: open_connection(base, batch), tries, wait)
             request, reply = None, (None, None)
+            found, errors, size = [], [], 0
             keys = [batch.column(c).to_pylist() for c in ("warc_filename", "offset", "length")]
             ranges = [batch.column(c).to_pylist() for c in ("first_byte", "last_byte")] if planned else [keys[1], [None] * len(batch)]
             for i, (name, offset, length, first, last) in enumerate(zip(*keys, *ranges)):
@@ -110,9 +113,15 @@ def fetch(pointers: DataFrame, base: str, open_connection: Connect = connect, tr
                         request, reply = asked, archive.read(*asked)
                     data = reply[0] and reply[0][offset - first:offset - first + length]
                     error = None if data else f"fetch: {reply[1] or 'nothing there'}"
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(f.name).slice(i, 1) for f in kept), pa.array([data or None], pa.binary()), pa.array([error], pa.string())],
-                    schema=arrow)
+                found.append(data or None)
+                errors.append(error)
+                size += len(data or b"")
+                if size >= HELD_BYTES or i + 1 == len(batch):
+                    first_row = i + 1 - len(found)
+                    yield pa.RecordBatch.from_arrays(
+                        [*(batch.column(f.name).slice(first_row, len(found)) for f in kept), pa.array(found, pa.binary()), pa.array(errors, pa.string())],
+                        schema=arrow)
+                    found, errors, size = [], [], 0
             archive.close()
 
     return dealt.mapInArrow(read, schema)
