@@ -42,6 +42,13 @@ def test_records_are_not_broadcast(spark):
     assert "SortMergeJoin" in plan and "LeftOuter, BuildRight" not in plan
 
 
+def test_records_of_other_files_are_dropped_before_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(pages, "POINTER_HASHES", 64)  # so few that these pointers take them all
+    pointers = spark.range(2000).selectExpr("'a' AS warc_filename", "id AS offset", "9L AS length")
+    records = pointers.unionByName(pointers.withColumn("warc_filename", F.lit("b")))
+    assert [tuple(r) for r in pages.selected(records, pointers).groupBy("warc_filename").count().collect()] == [("a", 2000)]
+
+
 def test_log_perplexity_is_that_of_the_model(spark):
     texts = [(i, [f"w{i * j % 17}" for j in range(1, 12)]) for i in range(60)]
     vectors = topics.vectorize(spark.createDataFrame(texts, "doc_id long, filtered array<string>"), [f"w{i}" for i in range(17)])
